@@ -64,10 +64,23 @@ def read_topic_stream(spark: SparkSession, source, topics: list[str] | None = No
         reader = reader.option("latestFirst", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(source)
+    folder, name = _stream_location(spark, source)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    df = reader.parquet(folder)
     return df if not topics else df.where(F.col("topic").isin(topics))
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder. A topic table stored as one Parquet file
+    is watched through its parent folder, filtered to that file name."""
+    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return path.rstrip("/").rsplit("/", 1)[0], name
+    return path, None
+
+
 def read_topic(spark: SparkSession, source, topics: list[str], start: int | None = None,
                end: int | None = None) -> DataFrame:
     """Replay ``topics`` as a table: offsets ``start <= offset < end`` of every partition.
