@@ -10,7 +10,9 @@
 * :func:`upsert_replica` merges each micro-batch of changes into a written
   replica table that remembers deletes with their ``seq``; merging is a grouped
   ``max`` of ``(seq, op, image)``, so replays, repeats and late arrivals leave
-  it unchanged.
+  it unchanged. Two table slots take turns and a commit log names the current
+  one, so nothing is ever deleted and a failed batch leaves the last version
+  readable.
 
 Every folder lives under a job folder (see :func:`rowtide.session.job_root`)
 next to its checkpoint.
@@ -22,10 +24,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 VERSION = "version"
+SLOT = "slot"
+COMMITS = "_commits"
 
 
 def start(writer, checkpoint: str, available_now: bool = True,
@@ -98,30 +103,19 @@ def read_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
                                                                      for c in cols])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+def _slot(path: str, version: int) -> str:
+    return os.path.join(path, f"{SLOT}={version % 2}")
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers of ``path/version=N`` folders whose write finished."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
-    fs.delete(hpath, True)
+def committed_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """Newest replica version recorded in ``path/_commits`` (below ``below`` if given)."""
+    try:
+        commits = spark.read.parquet(os.path.join(path, COMMITS))
+    except AnalysisException:
+        return None
+    if below is not None:
+        commits = commits.where(F.col(VERSION) < below)
+    return commits.agg(F.max(VERSION)).first()[0]
 
 
 def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFrame:
@@ -137,24 +131,23 @@ def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[st
     """Merge every micro-batch of changes into the replica table at ``path``.
 
     The table holds ``keys, seq, op, after`` for every key seen, deletes
-    included, as ``path/version=N`` written by batch N. Batch N reads the
-    newest finished version older than N, so replaying N rewrites the same
-    version. Versions this query wrote before the newest one are removed.
+    included. Two slots take turns: batch N reads the newest committed version
+    older than N from one slot, writes the merge to ``path/slot=N%2`` and then
+    appends N to the ``path/_commits`` log. A batch that fails part-way leaves
+    the previous version untouched in the other slot, and replaying it
+    rewrites the same slot with the same rows.
     """
     spark = changes.sparkSession
-    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = merge_last(batch.select(*keys, "seq", "op", "after"), keys)
-        older = [v for v in committed_versions(spark, path) if v < batch_id]
-        if older:
-            current = spark.read.parquet(os.path.join(path, f"{VERSION}={older[-1]}"))
+        older = committed_version(spark, path, below=batch_id)
+        if older is not None:
+            current = spark.read.parquet(_slot(path, older))
             incoming = merge_last(current.unionByName(incoming), keys)
-        incoming.write.mode("overwrite").parquet(os.path.join(path, f"{VERSION}={batch_id}"))
-        for v in written:
-            if v < batch_id:
-                _remove(spark, os.path.join(path, f"{VERSION}={v}"))
-        written[:] = [batch_id]
+        incoming.write.mode("overwrite").parquet(_slot(path, batch_id))
+        spark.createDataFrame([(batch_id,)], f"{VERSION} long").coalesce(1).write.mode(
+            "append").parquet(os.path.join(path, COMMITS))
 
     writer = changes.writeStream.outputMode("append").foreachBatch(merge)
     if name:
@@ -163,11 +156,11 @@ def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[st
 
 
 def read_replica(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The replica as of the newest finished version: live keys and their images."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no finished replica version under {path}")
-    state = spark.read.parquet(os.path.join(path, f"{VERSION}={versions[-1]}"))
+    """The replica as of the newest committed version: live keys and their images."""
+    version = committed_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed replica version under {path}")
+    state = spark.read.parquet(_slot(path, version))
     fields = [f.name for f in state.schema["after"].dataType.fields if f.name not in keys]
     return state.where(F.col("op") != "d").select(*keys, *[F.col("after")[f].alias(f)
                                                             for f in fields])
