@@ -17,7 +17,7 @@ TOO_SHORT = "too_short"
 BAD_MAGIC = "bad_magic"
 HEADER_BYTES = 5
 
-_ZERO_BYTE = F.lit(bytearray(b"\x00"))
+ZERO_BYTE = b"\x00"
 POSITION = ["topic", "partition", "offset"]
 
 
@@ -42,7 +42,7 @@ def frame_status(col="value") -> Column:
     v = _c(col)
     return (F.when(v.isNull(), F.lit(TOMBSTONE))
             .when(F.length(v) < HEADER_BYTES, F.lit(TOO_SHORT))
-            .when(magic_byte(v) != _ZERO_BYTE, F.lit(BAD_MAGIC))
+            .when(magic_byte(v) != F.lit(bytearray(ZERO_BYTE)), F.lit(BAD_MAGIC))
             .otherwise(F.lit(FRAME_OK)))
 
 

@@ -150,3 +150,88 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def schema_version_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per topic, writer schema id and broker day."""
     return quality.schema_version_usage(records(spark, folder), registry(spark, folder))
+
+
+# Reference SQL over the tables registered as views under their own names.
+# Frames are read through hex(): byte i of a value is hex characters 2i-1..2i.
+
+CLASSIFY_FRAMES_SQL = """
+SELECT topic, partition, "offset",
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN octet_length(value) < 5 THEN 'too_short'
+            WHEN substring(hex(value), 1, 2) <> '00' THEN 'bad_magic'
+            ELSE 'ok' END AS frame_status
+FROM topic_records
+"""
+
+SCHEMA_ID_SQL = """
+SELECT topic, partition, "offset",
+       CASE WHEN octet_length(value) >= 5
+            THEN ('0x' || substring(hex(value), 3, 8))::UBIGINT::BIGINT END AS schema_id,
+       CASE WHEN octet_length(key) >= 5
+            THEN ('0x' || substring(hex(key), 3, 8))::UBIGINT::BIGINT END AS key_schema_id
+FROM topic_records
+"""
+
+ATTACH_SCHEMAS_SQL = """
+WITH framed AS (
+  SELECT topic, partition, "offset",
+         ('0x' || substring(hex(value), 3, 8))::UBIGINT::BIGINT AS schema_id,
+         topic || '-value' AS subject
+  FROM topic_records
+  WHERE octet_length(value) >= 5 AND substring(hex(value), 1, 2) = '00'
+), known AS (
+  SELECT DISTINCT subject, schema_id, version, schema_json FROM registry_schemas
+)
+SELECT f.topic, f.partition, f."offset", f.schema_id, f.subject, k.version, k.schema_json,
+       k.subject IS NOT NULL AS known
+FROM framed f LEFT JOIN known k ON f.subject = k.subject AND f.schema_id = k.schema_id
+"""
+
+LATEST_SCHEMAS_SQL = """
+SELECT DISTINCT r.subject, r.version, r.schema_id, r.schema_json
+FROM registry_schemas r
+JOIN (SELECT subject, max(version) AS version FROM registry_schemas GROUP BY subject) m
+  ON r.subject = m.subject AND r.version = m.version
+"""
+
+TOPIC_STATS_SQL = """
+SELECT topic, partition,
+       count(*) AS messages,
+       count(DISTINCT "offset") AS distinct_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       coalesce(sum(octet_length(key)), 0) AS key_bytes,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records
+GROUP BY topic, partition
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+nexts AS (
+  SELECT topic, partition, "offset" AS a,
+         lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS b
+  FROM present
+)
+SELECT topic, partition, a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing
+FROM nexts WHERE b > a + 1
+"""
+
+SCHEMA_VERSION_USAGE_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value, "timestamp"
+  FROM topic_records
+), framed AS (
+  SELECT topic, ('0x' || substring(hex(value), 3, 8))::UBIGINT::BIGINT AS schema_id,
+         CAST(timezone('UTC', "timestamp") AS DATE) AS day
+  FROM once
+  WHERE octet_length(value) >= 5 AND substring(hex(value), 1, 2) = '00'
+)
+SELECT f.topic, f.schema_id, f.day, count(*) AS messages,
+       bool_or(EXISTS (SELECT 1 FROM registry_schemas r
+                       WHERE r.subject = f.topic || '-value' AND r.schema_id = f.schema_id)) AS known
+FROM framed f
+GROUP BY f.topic, f.schema_id, f.day
+"""
