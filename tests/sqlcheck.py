@@ -18,6 +18,10 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
