@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.functions import serde
 
 from rowtide.operators import changes as ch
 from rowtide.plans.inputs import registry
@@ -35,15 +38,43 @@ def run_changelog(spark: SparkSession, source, reg: DataFrame, job: str = "chang
     With the same ``job`` name a second run resumes from the checkpoint and
     appends only messages the first run did not commit.
     """
+    query, output = start_changelog(spark, source, reg, job, fresh, max_files_per_trigger)
+    sinks.drain(query, timeout_s)
+    return output
+
+
+def start_changelog(spark: SparkSession, source, reg: DataFrame, job: str, fresh: bool = False,
+                    max_files_per_trigger: int | None = None):
+    """Start the customers change-log stream of ``job``; return the query and its folder."""
     output, checkpoint = _paths(spark, job, fresh)
     stream = changelog.topic_stream(spark, source, ch.CUSTOMERS,
                                     max_files_per_trigger=max_files_per_trigger)
-    query = sinks.append_parquet(changelog.flat_changelog(stream, reg), output, checkpoint,
-                                 name=None)
-    sinks.drain(query, timeout_s)
+    query = sinks.append_parquet(changelog.flat_changelog(stream, reg), output, checkpoint)
+    return query, output
+
+
+def stop_changelog_after(spark: SparkSession, source, reg: DataFrame, job: str, batches: int = 1,
+                         max_files_per_trigger: int = 1) -> str:
+    """Run the change log of ``job`` for ``batches`` committed micro-batches, then stop it.
+
+    Used for planned stops (a deployment, a resize); running the job again
+    with the same name resumes from its checkpoint.
+    """
+    query, output = start_changelog(spark, source, reg, job, False, max_files_per_trigger)
+    sinks.stop_after_batches(query, batches)
     return output
 
 
+def resume_changelog(spark: SparkSession, source, reg: DataFrame, job: str) -> DataFrame:
+    """Restart the change log of ``job`` from its checkpoint, drain all input and read the log.
+
+    The job name fixes output and checkpoint folders, so messages committed
+    before the stop are not written again and none after it are skipped.
+    """
+    output = run_changelog(spark, source, reg, job=job, fresh=False)
+    return sinks.read_committed(spark, output)
+
+
 def ingest_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Customers topics streamed into an append-only Parquet change log, read back."""
     use_utc(spark)
@@ -179,6 +210,22 @@ def order_intake_stream(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("window_start", "server", "new_orders", "amount_sum")
 
 
+def tail_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded customers records as they arrive, kept in a display folder and read back.
+
+    Each micro-batch's decoded rows are appended to a committed file-sink
+    folder that an operator can list or tail; nothing is gathered on the
+    driver.
+    """
+    use_utc(spark)
+    output, checkpoint = _paths(spark, "tail", True)
+    stream = changelog.topic_stream(spark, src.table_source(folder), ch.CUSTOMERS)
+    decoded = serde.decode_by_id(stream.where(F.col("value").isNotNull()), registry(spark, folder))
+    shown = decoded.select("topic", "partition", "offset", "schema_id", *serde.ENVELOPE, "error")
+    sinks.drain(sinks.append_parquet(shown, output, checkpoint))
+    return sinks.read_committed(spark, output)
+
+
 def read_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages of all topics delivered as a stream, landed and read back unchanged."""
     output, checkpoint = _paths(spark, "raw-topics", True)

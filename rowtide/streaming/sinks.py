@@ -60,6 +60,29 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
+def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600) -> int:
+    """Stop ``query`` once it has committed ``batches`` micro-batches (or has ended).
+
+    Returns the number of committed batches seen. A stop between batches loses
+    nothing: the next start with the same checkpoint continues after the last
+    committed batch, and a batch cut off mid-way is redone from its offsets.
+    """
+    import time
+
+    deadline = time.time() + timeout_s
+    done = 0
+    while query.isActive and time.time() < deadline:
+        progress = query.lastProgress
+        done = 0 if progress is None else int(progress["batchId"]) + 1
+        if done >= batches:
+            break
+        time.sleep(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return done
+
+
 def append_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                    available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder through the file sink."""
