@@ -210,6 +210,42 @@ def order_intake_stream(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("window_start", "server", "new_orders", "amount_sum")
 
 
+class MissingFormat(RuntimeError):
+    """A table format the job needs is not installed in this Spark session."""
+
+
+def require_format(spark: SparkSession, fmt: str) -> None:
+    """Fail before any write when Spark has no data source named ``fmt``."""
+    from pyspark.errors import AnalysisException
+
+    probe = os.path.join(job_root(spark, f"probe-{fmt}", True), "absent")
+    try:
+        spark.read.format(fmt).load(probe)
+    except AnalysisException as exc:
+        if (exc.getCondition() or "").startswith("DATA_SOURCE_NOT_FOUND"):
+            raise MissingFormat(f"table format {fmt!r} is not available in this Spark "
+                                f"session; add its package to write the change log") from exc
+    except Exception as exc:  # some sources report a missing class as a JVM error
+        if "ClassNotFound" in str(exc) or "DATA_SOURCE_NOT_FOUND" in str(exc):
+            raise MissingFormat(f"table format {fmt!r} is not available") from exc
+
+
+def write_delta_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log appended to a Delta table with a checkpoint, read at its latest version.
+
+    Each micro-batch is one Delta commit, and the checkpoint records which
+    batches are committed, so a restart writes every batch once.
+    """
+    require_format(spark, "delta")
+    use_utc(spark)
+    output, checkpoint = _paths(spark, "delta-changelog", True)
+    stream = changelog.topic_stream(spark, src.table_source(folder), ch.CUSTOMERS)
+    flat = changelog.flat_changelog(stream, registry(spark, folder))
+    writer = flat.writeStream.format("delta").outputMode("append").option("path", output)
+    sinks.drain(sinks.start(writer, checkpoint))
+    return spark.read.format("delta").load(output)
+
+
 def tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded customers records as they arrive, kept in a display folder and read back.
 

@@ -24,3 +24,15 @@ def test_changelog_stream_matches_batch_decoding(spark, data_root):
     log = streams.ingest_changelog(spark, folder)
     batch = topics.flatten_images(spark, folder)
     assert log.count() >= batch.count()
+
+
+def test_delta_changelog_fails_clearly_without_the_format(spark, data_root):
+    import pytest
+
+    try:
+        spark.read.format("delta").load("/nonexistent-path-for-probe")
+    except Exception as exc:
+        if "DATA_SOURCE_NOT_FOUND" not in str(exc):
+            pytest.skip("the Delta format is installed")
+    with pytest.raises(streams.MissingFormat, match="delta"):
+        streams.write_delta_changelog(spark, os.path.join(data_root, "odd"))
