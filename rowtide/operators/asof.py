@@ -42,14 +42,15 @@ def asof_join(left: DataFrame, right: DataFrame, keys: list[str], time: str, ord
     both = r.withColumn("_l", F.lit(None).cast(l_.schema["_l"].dataType)).unionByName(l_)
 
     # One shuffle by (keys, bucket) serves both the running match inside each
-    # bucket and the bucket's best right row; the per-bucket rows are taken
-    # from the same partitions, so the input is shuffled (and computed) once.
-    cell = Window.partitionBy(*keys, "_b")
-    running = cell.orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    windowed = (both.withColumn("_in", F.max("_r").over(running))
-                    .withColumn("_bm", F.max("_r").over(cell)))
-    inside = windowed.where(F.col("_side") == 1).drop("_bm")
-    per_bucket = windowed.groupBy(*keys, "_b").agg(F.max("_bm").alias("_bm"))
+    # bucket and the bucket's best right row (the largest running maximum);
+    # the per-bucket rows come from the same partitions, so the input is
+    # shuffled and computed once, and the running frame streams without
+    # buffering a hot bucket.
+    running = (Window.partitionBy(*keys, "_b").orderBy("_t", "_side")
+                     .rowsBetween(Window.unboundedPreceding, 0))
+    windowed = both.withColumn("_in", F.max("_r").over(running))
+    inside = windowed.where(F.col("_side") == 1)
+    per_bucket = windowed.groupBy(*keys, "_b").agg(F.max("_in").alias("_bm"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.max("_bm").over(earlier)).drop("_bm")
 
