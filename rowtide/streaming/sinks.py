@@ -10,9 +10,10 @@
 * :func:`upsert_replica` merges each micro-batch of changes into a written
   replica table that remembers deletes with their ``seq``; merging is a grouped
   ``max`` of ``(seq, op, image)``, so replays, repeats and late arrivals leave
-  it unchanged. Two table slots take turns and a commit log names the current
-  one, so nothing is ever deleted and a failed batch leaves the last version
-  readable.
+  it unchanged. The table is split into hash buckets of the key, each with two
+  slots that take turns; a commit log names every bucket's current slot, so a
+  batch rewrites only the buckets it touches, nothing is ever deleted, and a
+  failed batch leaves the last version readable.
 
 Every folder lives under a job folder (see :func:`rowtide.session.job_root`)
 next to its checkpoint.
@@ -126,19 +127,31 @@ def read_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
                                                                      for c in cols])
 
 
-def _slot(path: str, version: int) -> str:
-    return os.path.join(path, f"{SLOT}={version % 2}")
+BUCKET = "bucket"
+BUCKETS = 64
 
 
-def committed_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    """Newest replica version recorded in ``path/_commits`` (below ``below`` if given)."""
+def _bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def committed_slots(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
+    """``bucket -> slot`` of each bucket's newest committed version (before ``below``)."""
     try:
         commits = spark.read.parquet(os.path.join(path, COMMITS))
     except AnalysisException:
-        return None
+        return {}
     if below is not None:
         commits = commits.where(F.col(VERSION) < below)
-    return commits.agg(F.max(VERSION)).first()[0]
+    newest = commits.groupBy(BUCKET).agg(F.max(F.struct(VERSION, SLOT)).alias("_n"))
+    return {int(r[BUCKET]): int(r["_n"][SLOT]) for r in newest.collect()}
+
+
+def _in_slots(slots: dict[int, int]) -> F.Column:
+    cond = F.lit(False)
+    for bucket, slot in slots.items():
+        cond = cond | ((F.col(BUCKET) == F.lit(bucket)) & (F.col(SLOT) == F.lit(slot)))
+    return cond
 
 
 def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFrame:
@@ -150,27 +163,55 @@ def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFr
 
 
 def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[str],
-                   available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                   available_now: bool = True, name: str | None = None,
+                   buckets: int = BUCKETS) -> StreamingQuery:
     """Merge every micro-batch of changes into the replica table at ``path``.
 
     The table holds ``keys, seq, op, after`` for every key seen, deletes
-    included. Two slots take turns: batch N reads the newest committed version
-    older than N from one slot, writes the merge to ``path/slot=N%2`` and then
-    appends N to the ``path/_commits`` log. A batch that fails part-way leaves
-    the previous version untouched in the other slot, and replaying it
-    rewrites the same slot with the same rows.
+    included, split into ``buckets`` hash buckets of the key. A batch rewrites
+    only the buckets its changes fall in: each such bucket's committed rows
+    are merged with the batch and written to the bucket's other slot, then
+    ``(version, bucket, slot)`` rows are appended to ``path/_commits``. A
+    batch that fails part-way leaves every committed slot untouched, and
+    replaying it rewrites the same slots with the same rows. Untouched
+    buckets are never read or written, so a batch costs the size of the
+    buckets it changes, not of the table.
     """
     spark = changes.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = merge_last(batch.select(*keys, "seq", "op", "after"), keys)
-        older = committed_version(spark, path, below=batch_id)
-        if older is not None:
-            current = spark.read.parquet(_slot(path, older))
-            incoming = merge_last(current.unionByName(incoming), keys)
-        incoming.write.mode("overwrite").parquet(_slot(path, batch_id))
-        spark.createDataFrame([(batch_id,)], f"{VERSION} long").coalesce(1).write.mode(
-            "append").parquet(os.path.join(path, COMMITS))
+        fresh = merge_last(batch.select(*keys, "seq", "op", "after"), keys).withColumn(
+            BUCKET, _bucket_of(keys, buckets)).persist()
+        incoming = fresh
+        try:
+            touched = [int(r[BUCKET]) for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            live = committed_slots(spark, path, below=batch_id)
+            current = {b: live[b] for b in touched if b in live}
+            if current:
+                stored = (spark.read.parquet(path).where(_in_slots(current))
+                               .select(*keys, "seq", "op", "after"))
+                incoming = merge_last(stored.unionByName(incoming.drop(BUCKET)), keys) \
+                    .withColumn(BUCKET, _bucket_of(keys, buckets))
+            target = {b: 1 - current.get(b, 1) for b in touched}
+            slot = F.lit(0)
+            for b, s in target.items():
+                slot = F.when(F.col(BUCKET) == F.lit(b), F.lit(s)).otherwise(slot)
+            # Each bucket goes to ``spread`` tasks, so it is written as a few
+            # files however many tasks the merge ran in.
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spread = max(1, parts // max(1, len(touched)))
+            salt = F.pmod(F.xxhash64(F.lit("file"), *[F.col(k) for k in keys]), F.lit(spread))
+            (incoming.withColumn(SLOT, slot).repartition(F.col(BUCKET), salt)
+                     .write.mode("overwrite")
+                     .option("partitionOverwriteMode", "dynamic")
+                     .partitionBy(BUCKET, SLOT).parquet(path))
+            spark.createDataFrame([(batch_id, b, s) for b, s in sorted(target.items())],
+                                  f"{VERSION} long, {BUCKET} int, {SLOT} int").coalesce(1) \
+                .write.mode("append").parquet(os.path.join(path, COMMITS))
+        finally:
+            fresh.unpersist()
 
     writer = changes.writeStream.outputMode("append").foreachBatch(merge)
     if name:
@@ -180,10 +221,10 @@ def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[st
 
 def read_replica(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The replica as of the newest committed version: live keys and their images."""
-    version = committed_version(spark, path)
-    if version is None:
+    slots = committed_slots(spark, path)
+    if not slots:
         raise FileNotFoundError(f"no committed replica version under {path}")
-    state = spark.read.parquet(_slot(path, version))
+    state = spark.read.parquet(path).where(_in_slots(slots)).drop(BUCKET, SLOT)
     fields = [f.name for f in state.schema["after"].dataType.fields if f.name not in keys]
     return state.where(F.col("op") != "d").select(*keys, *[F.col("after")[f].alias(f)
                                                             for f in fields])

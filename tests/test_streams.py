@@ -36,3 +36,27 @@ def test_delta_changelog_fails_clearly_without_the_format(spark, data_root):
             pytest.skip("the Delta format is installed")
     with pytest.raises(streams.MissingFormat, match="delta"):
         streams.write_delta_changelog(spark, os.path.join(data_root, "odd"))
+
+
+def test_streamed_replica_equals_batch_latest_state(spark, data_root, tmp_path):
+    from rowtide.operators import changes as ch
+    from rowtide.operators import replica
+    from rowtide.plans.inputs import registry
+    from rowtide.streaming import changelog, sinks
+
+    folder = os.path.join(data_root, "odd")
+    arrivals = str(tmp_path / "topic")
+    spark.read.parquet(os.path.join(folder, "topic_records.parquet")).repartition(5).write.parquet(
+        arrivals)
+    reg = registry(spark, folder)
+    stream = changelog.topic_stream(spark, arrivals, ch.CUSTOMERS, max_files_per_trigger=1)
+    keys = ["server", "id"]
+    query = sinks.upsert_replica(ch.changes(stream, reg, ch.CUSTOMERS), str(tmp_path / "replica"),
+                                 str(tmp_path / "checkpoint"), keys, buckets=4)
+    sinks.drain(query)
+    got = sinks.read_replica(spark, str(tmp_path / "replica"), keys)
+    want = replica.latest_state(ch.changes(spark.read.parquet(arrivals), reg, ch.CUSTOMERS), keys)
+    cols = want.columns
+    assert _rows(got, cols) == _rows(want, cols)
+    batches = spark.read.parquet(str(tmp_path / "replica" / "_commits")).select("version")
+    assert batches.distinct().count() >= 3
