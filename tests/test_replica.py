@@ -96,3 +96,20 @@ def test_capture_changes_between_versions(spark):
     assert got == {(2, "u"), (3, "u"), (4, "c")}
     gone = capture.capture_changes(new, old, ["id"], ["id", "name", "note"])
     assert {(r["id"], r["op"]) for r in gone.collect()} == {(2, "u"), (3, "u"), (4, "d")}
+
+
+def test_daily_states_equal_end_of_day_replicas(spark):
+    rows = [r[:7] + (r[7] * 600 + 1_772_000_000_000,) + r[8:] for r in _changes(seed=21)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(str(r["day"]), r["server"], r["id"], r["name"])
+           for r in replica.daily_states(df).collect()}
+    day_ms = 86_400_000
+    first, last = min(r[7] for r in rows) // day_ms, max(r[7] for r in rows) // day_ms
+    import datetime as dt
+
+    want = set()
+    for d in range(first, last + 1):
+        day = (dt.date(1970, 1, 1) + dt.timedelta(days=d)).isoformat()
+        cut = (d + 1) * day_ms - 1
+        want |= {(day, *row) for row in _latest_brute([r for r in rows if r[7] <= cut])}
+    assert got == want
