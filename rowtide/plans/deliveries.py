@@ -25,7 +25,7 @@ def replication_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Capture lag per topic and UTC day of the source commit."""
     return (_lagged(spark, folder).withColumn("day", utc_day_of_ms(F.col("ts_ms")))
             .groupBy("topic", "day").agg(
-                F.count("*").alias("deliveries"), F.avg("lag_ms").alias("avg_lag_ms"),
+                F.count_distinct("offset").alias("deliveries"), F.avg("lag_ms").alias("avg_lag_ms"),
                 F.max("lag_ms").alias("max_lag_ms"), F.min("lag_ms").alias("min_lag_ms")))
 
 
@@ -75,7 +75,7 @@ def redelivered_changes(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         df = df.unionByName(p)
     per = ch.distinct_positions(df).groupBy("topic", "id", "seq").agg(
-        F.count("*").alias("deliveries"),
+        F.count_distinct("offset").alias("deliveries"),
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
         (F.min("value") == F.max("value")).alias("same_value"))
