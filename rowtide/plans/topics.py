@@ -152,7 +152,7 @@ def schema_version_usage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.schema_version_usage(records(spark, folder), registry(spark, folder))
 
 
-# Reference SQL over the tables registered as views under their own names.
+# Equivalent SQL over the tables registered as views under their own names.
 # Frames are read through hex(): byte i of a value is hex characters 2i-1..2i.
 
 CLASSIFY_FRAMES_SQL = """

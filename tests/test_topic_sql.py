@@ -1,4 +1,4 @@
-"""Topic and registry jobs agree with their reference SQL on the odd and small tables."""
+"""Topic and registry jobs agree with their equivalent SQL on the odd and small tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_matches_equivalent_sql(spark, data_root, tables, job, sql):
     folder = os.path.join(data_root, tables)
     assert_same(job(spark, folder), folder, sql)
