@@ -113,3 +113,26 @@ def test_daily_states_equal_end_of_day_replicas(spark):
         cut = (d + 1) * day_ms - 1
         want |= {(day, *row) for row in _latest_brute([r for r in rows if r[7] <= cut])}
     assert got == want
+
+
+AUDIT_IMAGE = "struct<id:int,name:string,note:string,updated_at:string>"
+
+
+def test_column_changes_and_noop_updates(spark):
+    rows = [
+        ("t", 1, 1, 10, (1, "a", None, "u1"), (1, "A", None, "u2")),
+        ("t", 1, 2, 20, (1, "A", None, "u2"), (1, "A", None, "u3")),
+        ("t", 1, 3, 30, (1, "A", None, "u3"), (1, "A", None, "u3")),
+        ("t", 2, 1, 10, (2, "b", "x", "u1"), (2, "b", None, "u1")),
+        ("t", 2, 2, 20, (2, "b", None, "u1"), (2, "b ", "", "u1")),
+    ]
+    df = spark.createDataFrame(rows, f"topic string, id int, seq bigint, ts_ms bigint, "
+                                     f"before {AUDIT_IMAGE}, after {AUDIT_IMAGE}")
+    got = {(r["id"], r["seq"], r["column_name"], r["old_value"], r["new_value"])
+           for r in replica.column_changes(df).collect()}
+    assert got == {(1, 1, "name", "a", "A"), (1, 1, "updated_at", "u1", "u2"),
+                   (1, 2, "updated_at", "u2", "u3"), (2, 1, "note", "x", None),
+                   (2, 2, "name", "b", "b "), (2, 2, "note", None, "")}
+    noops = {(r["id"], r["touches"], r["nones"], r["updates"])
+             for r in replica.noop_updates(df).collect()}
+    assert noops == {(1, 1, 1, 3)}
