@@ -58,6 +58,26 @@ def split_dead_letters(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+TOMBSTONE_MODES = ("drop", "keep", "delete")
+
+
+def handle_tombstones(records: DataFrame, registry: DataFrame, mode: str = "drop",
+                      value_subjects: str = "%.shop.customers-value") -> DataFrame:
+    """Tombstones (null values) dropped, kept as they are, or turned into deletes.
+
+    ``drop`` removes them from the messages, ``keep`` passes the messages on
+    unchanged, and ``delete`` returns one delete per tombstone (see
+    :func:`tombstones_as_deletes`).
+    """
+    if mode == "drop":
+        return records.where(F.col("value").isNotNull())
+    if mode == "keep":
+        return records
+    if mode == "delete":
+        return tombstones_as_deletes(records, registry, value_subjects)
+    raise ValueError(f"tombstone mode must be one of {TOMBSTONE_MODES}, not {mode!r}")
+
+
 def tombstones_as_deletes(records: DataFrame, registry: DataFrame,
                           value_subjects: str = "%.shop.customers-value",
                           width: int = ordering.DEFAULT_WIDTH) -> DataFrame:

@@ -89,7 +89,7 @@ def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
 def handle_tombstones(spark: SparkSession, folder: str) -> DataFrame:
     """Tombstones turned into deletes, flagged when they merely repeat a delete."""
     recs = ch.topics_like(records(spark, folder), ch.CUSTOMERS)
-    return quality.tombstones_as_deletes(recs, registry(spark, folder)).select(
+    return quality.handle_tombstones(recs, registry(spark, folder), "delete").select(
         *POSITION, "key_id", "op", "follows_delete")
 
 
@@ -235,3 +235,18 @@ SELECT f.topic, f.schema_id, f.day, count(*) AS messages,
 FROM framed f
 GROUP BY f.topic, f.schema_id, f.day
 """
+
+FILTER_TABLES_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType
+FROM topic_records
+WHERE split_part(topic, '.', 2) IN ('shop')
+  AND split_part(topic, '.', 2) || '.' || split_part(topic, '.', 3) IN ('shop.customers')
+"""
+
+ROUTE_TOPICS_SQL = """
+SELECT DISTINCT topic,
+       split_part(topic, '.', 1) AS server, split_part(topic, '.', 2) AS db,
+       split_part(topic, '.', 3) AS tbl,
+       topic || '-value' AS value_subject, topic || '-key' AS key_subject
+FROM topic_records
+"""

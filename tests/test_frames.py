@@ -59,3 +59,17 @@ def test_route_and_split_topic_names(spark):
     df = spark.createDataFrame([("shard07.shop.orders",)], "topic string")
     row = frames.route_topics(df).collect()[0].asDict()
     assert "shard07" in row.values() and "shop" in row.values() and "orders" in row.values()
+
+
+def test_tombstone_modes(spark):
+    from rowtide.operators import quality
+
+    df = _df(spark)
+    registry = spark.createDataFrame([], "subject string, version int, schema_id bigint, "
+                                         "schema_json string")
+    assert quality.handle_tombstones(df, registry, "keep").count() == len(ROWS)
+    assert quality.handle_tombstones(df, registry, "drop").count() == len(ROWS) - 1
+    import pytest
+
+    with pytest.raises(ValueError):
+        quality.handle_tombstones(df, registry, "purge")

@@ -17,6 +17,8 @@ CASES = [
     (topics.topic_stats, topics.TOPIC_STATS_SQL),
     (topics.offset_gaps, topics.OFFSET_GAPS_SQL),
     (topics.schema_version_usage, topics.SCHEMA_VERSION_USAGE_SQL),
+    (topics.filter_tables, topics.FILTER_TABLES_SQL),
+    (topics.route_topics, topics.ROUTE_TOPICS_SQL),
 ]
 
 
