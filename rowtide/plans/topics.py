@@ -127,9 +127,16 @@ def route_topics(spark: SparkSession, folder: str) -> DataFrame:
     return frames.route_topics(records(spark, folder).select("topic").distinct())
 
 
-def replay_topic_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message of one topic, replayed as a batch table."""
-    return src.read_topic(spark, src.table_source(folder), ["shard00.shop.customers"])
+def replay_topic_range(spark: SparkSession, folder: str, topic: str | None = None,
+                       start: int | None = None, end: int | None = None) -> DataFrame:
+    """Messages of ``topic`` with ``start <= offset < end`` in every partition, as a table.
+
+    Without a topic, the first topic of the table in name order is replayed.
+    """
+    source = src.table_source(folder)
+    if topic is None:
+        topic = spark.read.parquet(source).agg(F.min("topic")).first()[0]
+    return src.read_topic(spark, source, [topic], start, end)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +257,16 @@ SELECT DISTINCT topic,
        topic || '-value' AS value_subject, topic || '-key' AS key_subject
 FROM topic_records
 """
+
+REPLAY_TOPIC_RANGE_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType
+FROM topic_records
+WHERE topic = (SELECT min(topic) FROM topic_records)
+"""
+
+PREVIEW_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", timestampType
+FROM topic_records
+ORDER BY topic, partition, "offset", "timestamp"
+LIMIT 20
+"""

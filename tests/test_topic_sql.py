@@ -19,6 +19,8 @@ CASES = [
     (topics.schema_version_usage, topics.SCHEMA_VERSION_USAGE_SQL),
     (topics.filter_tables, topics.FILTER_TABLES_SQL),
     (topics.route_topics, topics.ROUTE_TOPICS_SQL),
+    (topics.replay_topic_range, topics.REPLAY_TOPIC_RANGE_SQL),
+    (topics.preview, topics.PREVIEW_SQL),
 ]
 
 
