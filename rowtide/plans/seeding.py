@@ -167,3 +167,7 @@ def read_products(spark: SparkSession, folder: str, partitions: int = 4) -> Data
     """``server, id, price`` of every product row, scanned in parallel partitions."""
     return tb.read_table(spark, folder, "shop_products.parquet", ["server", "id", "price"],
                          partition_column="id", lower=1, upper=1000, partitions=partitions)
+
+
+# Equivalent SQL of ``read_products`` over the tables registered as views.
+READ_PRODUCTS_SQL = "SELECT server, id, price FROM shop_products"

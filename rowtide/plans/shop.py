@@ -103,3 +103,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def decimals_to_double(spark: SparkSession, folder: str) -> DataFrame:
     """The product table with its money column sent as double."""
     return envelope.decimals_to_double(read_table(spark, folder, "shop_products"))
+
+
+# Equivalent SQL over the tables registered as views under their own names.
+
+DECIMALS_TO_DOUBLE_SQL = """
+SELECT id, name, CAST(price AS DOUBLE) AS price, created_at, updated_at, server
+FROM shop_products
+"""
