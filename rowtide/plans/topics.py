@@ -270,3 +270,11 @@ FROM topic_records
 ORDER BY topic, partition, "offset", "timestamp"
 LIMIT 20
 """
+
+SPLIT_FRAME_SQL = """
+SELECT topic, partition, "offset",
+       unhex(substring(hex(value), 1, 2)) AS magic,
+       unhex(substring(hex(value), 3, 8)) AS id_bytes,
+       unhex(substring(hex(value), 11)) AS payload
+FROM topic_records
+"""

@@ -21,6 +21,7 @@ CASES = [
     (topics.route_topics, topics.ROUTE_TOPICS_SQL),
     (topics.replay_topic_range, topics.REPLAY_TOPIC_RANGE_SQL),
     (topics.preview, topics.PREVIEW_SQL),
+    (topics.split_frame, topics.SPLIT_FRAME_SQL),
 ]
 
 
