@@ -6,6 +6,9 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from rowtide.operators import changes as ch
 from rowtide.operators import quality
 from rowtide.plans.inputs import customer_changes, records, registry
 from rowtide.sources import registry as reg
+from rowtide.session import job_root
 from rowtide.sources import topics as src
 
 POSITION = frames.POSITION
@@ -70,17 +74,35 @@ def decode_keys(spark: SparkSession, folder: str) -> DataFrame:
         *POSITION, "key_id")
 
 
-def split_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that hold no decodable change, with reason and leading bytes."""
-    recs = records(spark, folder)
-    decoded = ch.decode_changes(recs, registry(spark, folder), suffix=None)
-    _, bad = quality.split_dead_letters(decoded)
-    return bad.select(*POSITION, "timestamp", "reason", "head")
+def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that hold no decodable change, with reason and leading bytes (not written)."""
+    decoded = ch.decode_changes(records(spark, folder), registry(spark, folder), suffix=None)
+    return quality.split_dead_letters(decoded)[1].select(*POSITION, "timestamp", "reason", "head")
+
+
+def split_dead_letters(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Decoded changes and dead letters written as two tables from one decode; dead letters read back.
+
+    The decoded messages are kept (memory, then disk) while both tables are
+    written, so each message is decoded once; a lost cached block is simply
+    decoded again. ``path`` defaults to a fresh job folder.
+    """
+    root = path or job_root(spark, "dead-letters")
+    decoded = ch.decode_changes(records(spark, folder), registry(spark, folder), suffix=None)
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = quality.split_dead_letters(decoded)
+        good.write.mode("errorifexists").parquet(os.path.join(root, "changes"))
+        bad.select(*POSITION, "timestamp", "reason", "head").write.mode("errorifexists").parquet(
+            os.path.join(root, "dead_letters"))
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(os.path.join(root, "dead_letters"))
 
 
 def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Undecodable messages per topic and reason."""
-    bad = split_dead_letters(spark, folder).dropDuplicates(POSITION)
+    bad = dead_letters(spark, folder).dropDuplicates(POSITION)
     return bad.groupBy("topic", "reason").agg(
         F.count("*").alias("messages"), F.min("timestamp").alias("first_offset_ts"),
         F.max("timestamp").alias("last_offset_ts"))

@@ -114,6 +114,16 @@ def partition_for(key, partitions: int):
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def messages_from_hex(encoded: DataFrame) -> DataFrame:
+    """Hex-encoded ``topic, id, seq, kind, key, value`` rows as binary topic messages.
+
+    ``kind_order`` puts a change before the tombstone that follows it.
+    """
+    return encoded.select(
+        "topic", "id", "seq", F.unhex("key").alias("key"), F.unhex("value").alias("value"),
+        F.when(F.col("kind") == "tombstone", 1).otherwise(0).alias("kind_order"))
+
+
 def publish_changes(messages: DataFrame, target: str | dict, partitions: int = 4,
                     order: list[str] | None = None) -> int:
     """Write ``topic, key, value`` messages to their topics; return the number written.
