@@ -69,3 +69,18 @@ def test_decode_by_id_reads_old_versions_into_the_newest_shape(spark):
     assert len(dead) == 5 and ("s1.db.t", 6) not in dead
     assert dead[("s1.db.t", 5)] == ("too_short", "0000")
     assert dead[("s1.db.t", 4)] == ("bad_magic", bytes(rows[5][3][:10]).hex())
+
+
+def test_dead_letter_split_accounts_for_every_row(spark, data_root, tmp_path):
+    import os
+
+    from rowtide.plans import topics
+
+    folder = os.path.join(data_root, "odd")
+    out = str(tmp_path / "split")
+    bad = topics.split_dead_letters(spark, folder, out).count()
+    good = spark.read.parquet(os.path.join(out, "changes")).count()
+    recs = spark.read.parquet(os.path.join(folder, "topic_records.parquet"))
+    stones = recs.where("value IS NULL").count()
+    assert good + bad + stones == recs.count()
+    assert bad > 0 and good > 0
