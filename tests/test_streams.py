@@ -60,3 +60,18 @@ def test_streamed_replica_equals_batch_latest_state(spark, data_root, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
     batches = spark.read.parquet(str(tmp_path / "replica" / "_commits")).select("version")
     assert batches.distinct().count() >= 3
+
+
+def test_change_activity_stream_counts_each_change_once(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from rowtide.plans.inputs import all_changes
+
+    folder = os.path.join(data_root, "odd")
+    streamed = {(r["window_start"], r["topic"], r["op"]): r["changes"]
+                for r in streams.change_activity(spark, folder).collect()}
+    once = all_changes(spark, folder).dropDuplicates(["topic", "id", "seq"])
+    hours = once.withColumn("h", F.window(F.timestamp_millis("ts_ms"), "1 hour").start)
+    batch = {(r["h"], r["topic"], r["op"]): r["n"]
+             for r in hours.groupBy("h", "topic", "op").agg(F.count("*").alias("n")).collect()}
+    assert streamed == batch
