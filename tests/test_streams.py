@@ -75,3 +75,20 @@ def test_change_activity_stream_counts_each_change_once(spark, data_root):
     batch = {(r["h"], r["topic"], r["op"]): r["n"]
              for r in hours.groupBy("h", "topic", "op").agg(F.count("*").alias("n")).collect()}
     assert streamed == batch
+
+
+def test_dedupe_stream_keeps_first_delivery_and_counts_rows(spark, data_root):
+    from rowtide.plans.inputs import all_changes
+
+    folder = os.path.join(data_root, "odd")
+    got = {(r["topic"], r["id"], r["seq"]): (r["partition"], r["offset"], r["op"],
+                                             r["deliveries"])
+           for r in streams.dedupe_changes(spark, folder).collect()}
+    want = {}
+    for r in all_changes(spark, folder).collect():
+        k = (r["topic"], r["id"], r["seq"])
+        first, n = want.get(k, ((r["partition"], r["offset"], r["op"]), 0))
+        if (r["partition"], r["offset"]) < first[:2]:
+            first = (r["partition"], r["offset"], r["op"])
+        want[k] = (first, n + 1)
+    assert got == {k: (*f, n) for k, (f, n) in want.items()}
