@@ -92,3 +92,33 @@ def test_dedupe_stream_keeps_first_delivery_and_counts_rows(spark, data_root):
             first = (r["partition"], r["offset"], r["op"])
         want[k] = (first, n + 1)
     assert got == {k: (*f, n) for k, (f, n) in want.items()}
+
+
+def test_edit_sessions_match_gap_rule(spark, data_root):
+    import datetime as dt
+
+    from rowtide.plans.inputs import all_changes
+
+    folder = os.path.join(data_root, "odd")
+    gap = 30 * 60 * 1000
+    got = {(r["topic"], r["id"], r["session_start"], r["session_end"], r["changes"])
+           for r in streams.edit_sessions(spark, folder).collect()}
+    times = {}
+    for r in all_changes(spark, folder).dropDuplicates(["topic", "id", "seq"]).collect():
+        times.setdefault((r["topic"], r["id"]), []).append(r["ts_ms"])
+
+    def ts(ms):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+
+    want = set()
+    for (topic, key), values in times.items():
+        values.sort()
+        start, last, n = values[0], values[0], 1
+        for v in values[1:]:
+            if v - last < gap:
+                last, n = v, n + 1
+                continue
+            want.add((topic, key, ts(start), ts(last + gap), n))
+            start, last, n = v, v, 1
+        want.add((topic, key, ts(start), ts(last + gap), n))
+    assert got == want
