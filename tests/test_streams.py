@@ -122,3 +122,31 @@ def test_edit_sessions_match_gap_rule(spark, data_root):
             start, last, n = v, v, 1
         want.add((topic, key, ts(start), ts(last + gap), n))
     assert got == want
+
+
+def test_order_intake_windows(spark, data_root):
+    import datetime as dt
+
+    from rowtide.operators import changes as ch
+    from rowtide.plans.inputs import order_changes
+
+    folder = os.path.join(data_root, "odd")
+    out = streams.order_intake_stream(spark, folder)
+    assert dict(out.dtypes)["amount_sum"] == "double"
+    got = {(r["window_start"], r["server"]): (r["new_orders"], r["amount_sum"])
+           for r in out.collect()}
+    want = {}
+    for r in ch.distinct_changes(order_changes(spark, folder)).where("op = 'c'").collect():
+        start = r["ts_ms"] - r["ts_ms"] % (15 * 60 * 1000)
+        k = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=start), r["server"])
+        n, total = want.get(k, (0, None))
+        amount = r["after"]["amount"]
+        if amount is not None:
+            total = (total or 0.0) + float(amount)
+        want[k] = (n + 1, total)
+    assert set(got) == set(want)
+    for k, (n, total) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None) == (total is None)
+        if total is not None:
+            assert abs(got[k][1] - total) < 1e-6 * max(1.0, abs(total))
