@@ -30,3 +30,38 @@ def test_sales_summary_matches_brute_force(spark, data_root):
         assert r["customer_name"] == names.get(k)
         assert (r["orders"], r["products"], r["priced_orders"]) == (n, len(prods), priced_n)
         assert r["revenue"] == revenue
+
+
+def test_top_customers_rank_by_revenue_then_id(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    rows = [r for r in shop.sales_summary(spark, folder).collect()
+            if r["customer_id"] is not None and r["revenue"] is not None]
+    want = {}
+    for server in {r["server"] for r in rows}:
+        ranked = sorted((r for r in rows if r["server"] == server),
+                        key=lambda r: (-r["revenue"], r["customer_id"]))[:10]
+        for i, r in enumerate(ranked, 1):
+            want[(server, i)] = (r["customer_id"], r["revenue"], r["orders"])
+    got = {(r["server"], r["rank"]): (r["customer_id"], r["revenue"], r["orders"])
+           for r in shop.top_customers_by_revenue(spark, folder).collect()}
+    assert got == want
+
+
+def test_hot_keys_rank_by_changes_then_id(spark, data_root):
+    from rowtide.plans import replicas
+    from rowtide.plans.inputs import all_changes
+
+    folder = os.path.join(data_root, "odd")
+    per = {}
+    for r in all_changes(spark, folder).select("topic", "id", "seq").distinct().collect():
+        per.setdefault(r["topic"], {}).setdefault(r["id"], 0)
+        per[r["topic"]][r["id"]] += 1
+    want = {}
+    for topic, counts in per.items():
+        total = sum(counts.values())
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        for i, (key, n) in enumerate(ranked, 1):
+            want[(topic, i)] = (key, n, round(n / total, 12))
+    got = {(r["topic"], r["rank"]): (r["id"], r["changes"], round(r["share"], 12))
+           for r in replicas.hot_keys_top_k(spark, folder).collect()}
+    assert got == want
