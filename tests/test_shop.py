@@ -65,3 +65,27 @@ def test_hot_keys_rank_by_changes_then_id(spark, data_root):
     got = {(r["topic"], r["rank"]): (r["id"], r["changes"], round(r["share"], 12))
            for r in replicas.hot_keys_top_k(spark, folder).collect()}
     assert got == want
+
+
+def test_revenue_by_day_matches_brute_force(spark, data_root):
+    import datetime as dt
+
+    from rowtide.operators import replica
+    from rowtide.plans.inputs import order_changes
+
+    folder = os.path.join(data_root, "odd")
+    want = {}
+    for o in replica.latest_state(order_changes(spark, folder)).collect():
+        try:
+            day = dt.datetime.fromisoformat(o["order_date"]).astimezone(dt.timezone.utc).date()
+        except (TypeError, ValueError):
+            day = None
+        n, revenue, nulls = want.get((o["server"], day), (0, None, 0))
+        if o["amount"] is None:
+            nulls += 1
+        else:
+            revenue = (revenue or Decimal("0")) + Decimal(str(o["amount"])).quantize(Decimal("0.01"))
+        want[(o["server"], day)] = (n + 1, revenue, nulls)
+    got = {(r["server"], r["day"]): (r["orders"], r["revenue"], r["null_amounts"])
+           for r in shop.revenue_by_day(spark, folder).collect()}
+    assert got == want
