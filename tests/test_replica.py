@@ -136,3 +136,23 @@ def test_column_changes_and_noop_updates(spark):
     noops = {(r["id"], r["touches"], r["nones"], r["updates"])
              for r in replica.noop_updates(df).collect()}
     assert noops == {(1, 1, 1, 3)}
+
+
+def test_customer_lifecycle_matches_brute_force(spark):
+    rows = _changes(seed=13)
+    df = changes.distinct_changes(spark.createDataFrame(rows, SCHEMA))
+    got = {(r["id"], r["first_seen"].timestamp() * 1000, r["last_change"].timestamp() * 1000,
+            r["versions"], r["deletes"], r["reinserts"], r["live"])
+           for r in replica.customer_lifecycle(df).collect()}
+    per_key = {}
+    for r in {x[3:] for x in rows}:
+        per_key.setdefault(r[1], []).append(r)
+    want = set()
+    for key, hist in per_key.items():
+        hist.sort(key=lambda r: r[3])
+        ops = [r[2] for r in hist]
+        reinserts = sum(1 for i, op in enumerate(ops) if op == "c" and i and ops[i - 1] == "d")
+        want.add((key, float(min(r[4] for r in hist)), float(max(r[4] for r in hist)),
+                  sum(op in "rcu" for op in ops), ops.count("d"), reinserts, ops[-1] != "d"))
+    assert got == want
+    assert any(w[5] > 0 for w in want)
