@@ -156,3 +156,32 @@ def test_customer_lifecycle_matches_brute_force(spark):
                   sum(op in "rcu" for op in ops), ops.count("d"), reinserts, ops[-1] != "d"))
     assert got == want
     assert any(w[5] > 0 for w in want)
+
+
+def test_apply_timestamps_defaults_and_refreshes(spark):
+    from rowtide.functions import envelope
+
+    image = "struct<id:int,name:string,created_at:string,updated_at:string>"
+    ts = 1772841600000  # 2026-03-07T00:00:00Z
+    clock = "2026-03-07T00:00:00Z"
+    rows = [
+        (1, "c", None, (1, "a", None, None)),
+        (2, "c", None, (2, "b", "2026-01-01T00:00:00Z", None)),
+        (3, "u", (3, "c", "t0", "t1"), (3, "C", "t0", "t1")),
+        (4, "u", (4, "d", "t0", "t1"), (4, "D", "t0", "t2")),
+        (5, "u", (5, "e", "t0", "t1"), (5, "e", "t0", "t2")),
+        (6, "u", (6, "f", None, None), (6, "f", None, None)),
+        (7, "u", (7, None, "t0", "t1"), (7, "", "t0", "t1")),
+    ]
+    df = spark.createDataFrame([(i, op, ts, b, a) for i, op, b, a in rows],
+                               f"id int, op string, ts_ms bigint, before {image}, after {image}")
+    got = {r["id"]: tuple(r["after"]) for r in envelope.apply_timestamps(df).collect()}
+    assert got == {
+        1: (1, "a", clock, clock),
+        2: (2, "b", "2026-01-01T00:00:00Z", clock),
+        3: (3, "C", "t0", clock),
+        4: (4, "D", "t0", "t2"),
+        5: (5, "e", "t0", "t2"),
+        6: (6, "f", None, None),
+        7: (7, "", "t0", clock),
+    }
