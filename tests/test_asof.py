@@ -25,3 +25,30 @@ def test_asof_join_matches_brute_force(spark):
         best = max(cands, key=lambda r: r[2]) if cands else None
         want[lid] = (best[2], best[3]) if best else None
     assert got == want
+
+
+def test_orders_get_the_customer_as_of_their_time(spark, data_root):
+    import os
+
+    from rowtide.operators import changes as ch
+    from rowtide.plans import replicas
+    from rowtide.plans.inputs import customer_changes, order_changes
+
+    folder = os.path.join(data_root, "odd")
+    orders = ch.distinct_changes(order_changes(spark, folder)).where("op IN ('c', 'r')").collect()
+    custs = {}
+    for c in ch.distinct_changes(customer_changes(spark, folder)).collect():
+        custs.setdefault((c["server"], c["id"]), []).append(c)
+    want = {}
+    for o in orders:
+        cid = o["after"]["customer_id"]
+        cands = [c for c in custs.get((o["server"], cid), []) if c["ts_ms"] <= o["ts_ms"]]
+        best = max(cands, key=lambda c: c["seq"]) if cid is not None and cands else None
+        live = best is not None and best["op"] != "d"
+        want[(o["server"], o["id"], o["seq"])] = (
+            cid, best["seq"] if live else None, best["after"]["name"] if live else None,
+            best["after"]["address"] if live else None)
+    got = {(r["server"], r["order_id"], r["order_seq"]):
+           (r["customer_id"], r["customer_seq"], r["customer_name"], r["customer_address"])
+           for r in replicas.orders_with_customer_as_of(spark, folder).collect()}
+    assert got == want
