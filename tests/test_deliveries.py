@@ -40,3 +40,34 @@ def test_changed_keys_estimate_within_five_percent(spark, data_root):
         changes, keys = exact[(r["topic"], r["day"])]
         assert r["changes"] == changes
         assert abs(r["approx_keys"] - keys) <= 0.05 * keys
+
+
+def test_tombstone_checks_match_brute_force(spark, data_root):
+    from rowtide.functions import serde
+    from rowtide.plans.inputs import records, registry
+
+    folder = os.path.join(data_root, "odd")
+    msgs = {}
+    for r in all_changes(spark, folder).select("topic", "partition", "offset", "id", "op").collect():
+        msgs[(r["topic"], r["partition"], r["offset"])] = (r["id"], r["op"])
+    stones = serde.decode_keys(records(spark, folder).where("value IS NULL"),
+                               registry(spark, folder))
+    for r in stones.select("topic", "partition", "offset", "key_id").collect():
+        msgs.setdefault((r["topic"], r["partition"], r["offset"]), (r["key_id"], "tombstone"))
+    logs = {}
+    for (topic, part, off), (key, kind) in msgs.items():
+        if key is not None:
+            logs.setdefault((topic, part, key), []).append((off, kind))
+    want = set()
+    for (topic, part, key), log in logs.items():
+        log.sort()
+        for i, (off, kind) in enumerate(log):
+            nxt = log[i + 1][1] if i + 1 < len(log) else None
+            prv = log[i - 1][1] if i else None
+            if kind == "d" and nxt != "tombstone":
+                want.add((topic, part, off, key, "delete_without_tombstone"))
+            if kind == "tombstone" and prv != "d":
+                want.add((topic, part, off, key, "orphan_tombstone"))
+    got = {tuple(r) for r in deliveries.tombstone_checks(spark, folder).select(
+        "topic", "partition", "offset", "id", "problem").collect()}
+    assert got == want and want
