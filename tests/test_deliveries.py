@@ -71,3 +71,25 @@ def test_tombstone_checks_match_brute_force(spark, data_root):
     got = {tuple(r) for r in deliveries.tombstone_checks(spark, folder).select(
         "topic", "partition", "offset", "id", "problem").collect()}
     assert got == want and want
+
+
+def test_out_of_order_changes_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    logs = {}
+    seen = set()
+    for r in all_changes(spark, folder).collect():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen:
+            continue
+        seen.add(pos)
+        logs.setdefault((r["topic"], r["partition"], r["id"]), []).append((r["offset"], r["seq"]))
+    want = set()
+    for (topic, part, key), log in logs.items():
+        top = None
+        for off, seq in sorted(log):
+            if top is not None and seq <= top:
+                want.add((topic, part, off, key, seq, top))
+            top = seq if top is None else max(top, seq)
+    got = {tuple(r) for r in deliveries.out_of_order_changes(spark, folder).select(
+        "topic", "partition", "offset", "id", "seq", "max_prior_seq").collect()}
+    assert got == want and want
