@@ -93,3 +93,30 @@ def test_out_of_order_changes_match_brute_force(spark, data_root):
     got = {tuple(r) for r in deliveries.out_of_order_changes(spark, folder).select(
         "topic", "partition", "offset", "id", "seq", "max_prior_seq").collect()}
     assert got == want and want
+
+
+def test_late_and_redelivered_changes_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    seen, rows = set(), []
+    for r in deliveries._lagged(spark, folder).collect():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos not in seen:
+            seen.add(pos)
+            rows.append(r)
+    first = {}
+    offsets = {}
+    for r in rows:
+        k = (r["topic"], r["id"], r["seq"])
+        first[k] = min(first.get(k, r["offset"]), r["offset"])
+        offsets.setdefault(k, set()).add(r["offset"])
+    want_late = {(r["topic"], r["partition"], r["offset"], r["lag_ms"],
+                  r["offset"] > first[(r["topic"], r["id"], r["seq"])])
+                 for r in rows if r["lag_ms"] > 600_000}
+    got_late = {(r["topic"], r["partition"], r["offset"], r["lag_ms"], r["redelivery"])
+                for r in deliveries.late_arrivals(spark, folder).collect()}
+    assert got_late == want_late
+    want_again = {k: (len(v), min(v), max(v)) for k, v in offsets.items() if len(v) >= 2}
+    got_again = {(r["topic"], r["id"], r["seq"]): (r["deliveries"], r["first_offset"],
+                                                   r["last_offset"])
+                 for r in deliveries.redelivered_changes(spark, folder).collect()}
+    assert got_again == want_again
