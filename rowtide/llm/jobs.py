@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import credentials, decontamination, packing, simhash, toxicity
+from rowtide.llm import (
+    credentials, decontamination, fingerprints, lm_scoring, packing, sharding, simhash, toxicity, url_rules, warc)
 from rowtide.session import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,3 +56,45 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity(F.col("text"), grammar).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+#: Example rules: verdict, host and path beginning.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that decides about its URL, and the verdict."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge(pages, url_rules.rule_table(spark, URL_RULES)).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from normalised WARC archives, with equal payloads stored once."""
+    pages = warc.archive_pages(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited version and the next document."""
+    return fingerprints.compare_in_order(read_table(spark, folder, "documents"))
+
+
+def masked_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, words, log_likelihood, per_word`` under a model trained on all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = lm_scoring.count_words(docs)
+    scored = docs.select("doc_id", lm_scoring.score(F.col("text"), vocabulary, lm_scoring.train(docs, vocabulary)).alias("s"))
+    return scored.select("doc_id", "s.*").withColumn("per_word", F.try_divide("log_likelihood", "words"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard of eight with nearly equal bytes; equal texts stay together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("group"))
+    return sharding.shard_rows(rows, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
