@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,33 +21,54 @@ SEQUENCE = 4096
 END_ID = 2
 #: Ids that a task gathers before it places their pieces.
 GATHERED = 8_000_000
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words in each of the two generations that a worker remembers.
+REMEMBERED = 700_000
 
 
-class Words(dict):
-    """UTF-8 word -> its ids as little-endian unsigned 32-bit integers.
+class Words:
+    """UTF-8 words and their ids as little-endian unsigned 32-bit integers.
 
     The tokenizer drops white space and never joins what it separates, so the
     ids of a text are those of its words; most words of a corpus are repeated.
+    Two generations of words are kept, so that frequent ones are never lost.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.encode().split()
-            new = list({w for w in words if w not in self})
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, e in zip(new, found, strict=True):
-                self[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-            yield b"".join(map(self.__getitem__, words))
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that ``young`` holds all of ``words``."""
+        new = words.difference(self.young)
+        if len(self.young) + len(new) > REMEMBERED:
+            self.old, self.young, new = self.young, {}, words
+        unknown = []
+        for w in new:
+            ids = self.old.get(w)
+            if ids is None:
+                unknown.append(w)
+            else:
+                self.young[w] = ids
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
+        for w, e in zip(unknown, found, strict=True):
+            ids = e.ids
+            self.young[w] = pack_ids(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text, a few million characters at a time."""
+        at = 0
+        while at < len(texts):
+            some, size = [], 0
+            while at < len(texts) and size < 2_000_000:
+                some.append((texts[at] or "").encode().split())
+                size += len(texts[at] or "")
+                at += 1
+            self.learn(set().union(*some))
+            for words in some:
+                yield b"".join(map(self.young.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -135,7 +157,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc
             pieces.clear()
 
         for batch in batches:
-            ids_of = words.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids_of = words.encode(batch.column(1).to_pylist())
             for doc, ids in zip(batch.column(0).to_pylist(), ids_of, strict=True):
                 ids += end
                 n = len(ids) // 4
