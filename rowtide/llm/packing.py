@@ -8,6 +8,7 @@ into the open sequence with the least room that still holds it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack as pack_ids
@@ -21,16 +22,30 @@ SEQUENCE = 4096
 END_ID = 2
 #: Ids that a task gathers before it places their pieces.
 GATHERED = 8_000_000
+#: A punctuation mark after a letter or digit begins a word of its own.
+MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?])")
 #: Words in each of the two generations that a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
+
+
+def split_words(text: str) -> list[bytes]:
+    """Lower-case words and punctuation, as few different ones as possible.
+
+    Special tokens are recognised in their own case only, so texts that may hold one keep theirs.
+    """
+    body = text.encode()
+    if b"<|" not in body:
+        body = body.lower()
+    return MARK.sub(rb" \1", body).split()
 
 
 class Words:
     """UTF-8 words and their ids as little-endian unsigned 32-bit integers.
 
-    The tokenizer drops white space and never joins what it separates, so the
-    ids of a text are those of its words; most words of a corpus are repeated.
-    Two generations of words are kept, so that frequent ones are never lost.
+    The tokenizer drops case and white space and never joins what white space or
+    a punctuation mark after a letter separates, so the ids of a text are those
+    of its words; most words of a corpus are repeated. Two generations of words
+    are kept, so that frequent ones are never lost.
     """
 
     def __init__(self, path: str) -> None:
@@ -63,7 +78,7 @@ class Words:
         while at < len(texts):
             some, size = [], 0
             while at < len(texts) and size < 2_000_000:
-                some.append((texts[at] or "").encode().split())
+                some.append(split_words(texts[at] or ""))
                 size += len(texts[at] or "")
                 at += 1
             self.learn(set().union(*some))

@@ -34,7 +34,7 @@ def test_round_trip_of_odd_texts(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
     rng = random.Random(1)
-    words = ["It's", "naïve", "x<|endoftext|>y", "ΣΑΣ", "12km", "a\u00a0b", "e\u0301", "\u2028", "\x1c!", "don't", "日本語", "😀"]
+    words = ["It's", "naïve", "x<|endoftext|>y", "ΣΑΣ", "12km", "<|ENDOFTEXT|>", "end.,", "3.14!?", "É.", "a\u00a0b", "e\u0301", "\u2028", "\x1c!", "don't", "日本語", "😀"]
     texts = [None, "", " \n", "one", "Mixed CASE\tWords\r\n", "the same", "the same",
              *(" ".join(rng.choices(words, k=rng.randrange(200))) for _ in range(40)), " ".join(rng.choices(words, k=9000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
