@@ -30,6 +30,7 @@ UNITS = {"mm", "cm", "m", "km", "g", "kg", "mg", "t", "s", "ms", "min", "h", "ho
          "weeks", "months", "years", "l", "ml", "meters", "metres", "miles", "feet", "inches", "pounds", "dollars",
          "euros", "cents", "percent", "%", "km/h", "mph", "degrees"}
 EDGES = string.punctuation.replace("%", "").replace("$", "") + "«»„“”‘’…–—¿¡"
+SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 NUM, UNIT, NAME = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<unit>", "<name>"))
 #: Words whose codes a worker remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -92,10 +93,21 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def plain_words(text: str) -> list[bytes]:
+    """Words of a text without regard to case and punctuation."""
+    return text.casefold().encode().translate(SPACED).split()
+
+
 class Index:
-    """The template windows of a set of benchmark items, for look-up by hash."""
+    """The template windows of a set of benchmark items, for look-up by hash.
+
+    A text that holds ``share`` of an item's windows holds at least one of any
+    larger choice than the rest. One plain word of each window so chosen is kept
+    as an anchor, and texts without any anchor need no closer look.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], share: float = SHARE) -> None:
+        self.share = share
         self.items = [(item_id, *template(text or "")) for item_id, text in items]
         hashes = [window_hashes(codes) for _, _, codes, _ in self.items]
         self.sizes = [len(h) for h in hashes]
@@ -108,8 +120,22 @@ class Index:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.hashes >> self.shift] = True
 
-    def leaks(self, text: str | None, share: float) -> list[tuple[int, float]]:
+        self.anchors: set[bytes] | None = set()
+        for (_, words, _, slots), size in zip(self.items, self.sizes, strict=True):
+            plain = [max((max(plain_words(w), key=len, default=b"") for w, slot in
+                          zip(words[i:i + WINDOW], slots[i:i + WINDOW], strict=True) if not slot), key=len, default=b"")
+                     for i in range(size)]
+            longest = sorted(filter(None, plain), key=len, reverse=True)[:int(size * (1 - share)) + 1]
+            if size and len(longest) <= size * (1 - share):
+                self.anchors = None
+                break
+            self.anchors.update(longest)
+
+    def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """``(item_id, share of its windows found)`` for the items that a text contains."""
+        share = self.share
+        if self.anchors is not None and self.anchors.isdisjoint(plain_words(text or "")):
+            return []
         words, codes, slots = template(text or "")
         hashes = window_hashes(codes)
         maybe = np.flatnonzero(self.seen[hashes >> self.shift])
@@ -147,13 +173,13 @@ class Index:
         return best
 
 
-def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) -> list[Index]:
+def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int, share: float) -> list[Index]:
     """Indexes over the whole benchmark, each built from about ``block_chars`` characters."""
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_chars))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return [Index([tuple(r) for r in items.where(block == i).distinct().collect()]) for i in range(n)]
+    return [Index([tuple(r) for r in items.where(block == i).distinct().collect()], share) for i in range(n)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "leaks",
@@ -165,14 +191,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: s
     short texts contain nothing; items of fewer than five words are never found.
     A repeated item is listed once per id. An existing column ``out`` is replaced.
     """
-    found = [_leaks(F.col(text), docs.sparkSession.sparkContext.broadcast(index), share)
-             for index in benchmark_blocks(benchmark, item_id, item_text, block_chars)]
+    found = [_leaks(F.col(text), docs.sparkSession.sparkContext.broadcast(index))
+             for index in benchmark_blocks(benchmark, item_id, item_text, block_chars, share)]
     return docs.withColumn(out, F.concat(*found))
 
 
-def _leaks(text: Column, index: Broadcast, share: float) -> Column:
+def _leaks(text: Column, index: Broadcast) -> Column:
     @F.pandas_udf("array<struct<item_id: bigint, share: double>>")
     def leaks(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"item_id": i, "share": s} for i, s in index.value.leaks(t, share)] for t in texts],
+        return pd.Series([[{"item_id": i, "share": s} for i, s in index.value.leaks(t)] for t in texts],
                          dtype=object)
     return leaks(text)

@@ -22,7 +22,9 @@ from rowtide.llm.neighbours import in_order
 
 SAMPLES = 64
 #: Words whose variates a worker remembers before it starts afresh.
-REMEMBERED = 60_000
+REMEMBERED = 150_000
+#: Different words of one text that are looked at together.
+CHUNK = 8192
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,8 +42,9 @@ class Sampler:
         self.samples = samples
         self.steps = np.arange(1, 2 * samples + 1, dtype=np.uint64) * GOLDEN
         self.rows: dict[str, int] = {}
-        self.seeds = np.empty(0, np.uint64)
-        self.r, self.beta, self.log_c, self.once = (np.empty((0, samples), np.float32) for _ in range(4))
+        self.seeds = np.empty(REMEMBERED + CHUNK, np.uint64)
+        self.r, self.beta, self.log_c, self.once = (
+            np.empty((REMEMBERED + CHUNK, samples), np.float32) for _ in range(4))
 
     def _drawn(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``r`` and ``log c`` of Gamma(2, 1), ``beta`` uniform: five uniforms from two mixed integers."""
@@ -62,19 +65,13 @@ class Sampler:
     def _look_up(self, words: list[str]) -> np.ndarray:
         new = [w for w in words if w not in self.rows]
         if new and len(self.rows) + len(new) > REMEMBERED:
-            self.__init__(self.samples)
+            self.rows = {}
             new = words
         if new:
             seeds = np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64)
             r, log_c, beta = self._drawn(seeds)
             once = self._least(np.array([len(w) for w in new], np.float32), r, beta, log_c)
             start = len(self.rows)
-            if start + len(new) > len(self.seeds):
-                room = max(2 * len(self.seeds), start + len(new), 4096)
-                self.seeds = np.resize(self.seeds, room)
-                self.r, self.beta, self.log_c, self.once = (
-                    np.concatenate([x, np.empty((room - len(x), self.samples), np.float32)])
-                    for x in (self.r, self.beta, self.log_c, self.once))
             at = slice(start, start + len(new))
             self.seeds[at], self.r[at], self.beta[at], self.log_c[at], self.once[at] = seeds, r, beta, log_c, once
             self.rows.update(zip(new, range(start, start + len(new)), strict=True))
@@ -88,8 +85,8 @@ class Sampler:
         words = list(counts)
         best = np.full(self.samples, np.inf, np.float32)
         found = np.zeros(self.samples, np.uint64)
-        for i in range(0, len(words), 8192):
-            part = words[i:i + 8192]
+        for i in range(0, len(words), CHUNK):
+            part = words[i:i + CHUNK]
             at = self._look_up(part)
             n = np.array([counts[w] for w in part], np.float32)
             size = np.array([len(w) for w in part], np.float32)

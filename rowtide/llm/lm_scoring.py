@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.staging import stage
+
 FREQUENT = 31
 ENDINGS = 32
 #: Most frequent words whose own probability is known; all others share one per class.
@@ -25,6 +27,8 @@ KNOWN = 50_000
 REACH = 2
 HIDDEN = 16
 BATCH = 1024
+#: Every so many words of a document one is masked for training; scoring masks each in turn.
+MASKED = 4
 PAD = FREQUENT + ENDINGS
 CLASSES = PAD + 1
 REMEMBERED = 500_000
@@ -44,28 +48,33 @@ class Vocabulary:
     rare: np.ndarray
 
     def __post_init__(self) -> None:
-        self.seen: dict[str, tuple[int, float]] = {}
+        self.seen: dict[str, int] = {}
+        self.of_seen: np.ndarray = np.zeros((2, 1 << 16))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}}
+        return self.__dict__ | {"seen": {}, "of_seen": np.zeros((2, 1 << 16))}
 
     def read(self, text: str) -> tuple[np.ndarray, float]:
         """Classes of a text's words, and the summed log shares of the words in them."""
         words = text.lower().split()
-        if len(self.seen) > REMEMBERED:
-            self.seen = {}
-        for w in set(words).difference(self.seen):
-            c = self.classes.get(w)
-            c = ending_class(w) if c is None else c
-            self.seen[w] = c, self.shares.get(w, self.rare[c])
-        pairs = [self.seen[w] for w in words]
-        return np.array([c for c, _ in pairs], np.int64), float(sum(s for _, s in pairs))
+        new = set(words).difference(self.seen)
+        if len(self.seen) + len(new) > REMEMBERED:
+            self.seen, new = {}, set(words)
+        start, end = len(self.seen), len(self.seen) + len(new)
+        while end > self.of_seen.shape[1]:
+            self.of_seen = np.concatenate([self.of_seen, np.zeros_like(self.of_seen)], 1)
+        if new:
+            found = [c if (c := self.classes.get(w)) is not None else ending_class(w) for w in new]
+            self.of_seen[:, start:end] = found, [self.shares.get(w, self.rare[c]) for w, c in zip(new, found, strict=True)]
+            self.seen.update(zip(new, range(start, end), strict=True))
+        at = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
+        return self.of_seen[0, at].astype(np.int64), float(self.of_seen[1, at].sum())
 
 
 def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
     """Count the words of all texts; the driver receives the most frequent and one sum per class."""
     words = docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").count()
+    counts = stage(words.groupBy("word").count(), "word-counts")
     top = counts.orderBy(F.desc("count"), "word").limit(KNOWN).collect()
 
     @F.pandas_udf("int")
@@ -140,7 +149,7 @@ def windows(classes: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 1) -> Network:
     """Train on every document: each task learns from its own rows, then weights are averaged.
 
-    Tasks count by their words. All documents take part in each round, and a
+    Tasks count by the words they masked. All documents take part in each round, and a
     table without words leaves the initial network.
     """
     network = Network()
@@ -155,10 +164,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             for batch in batches:
                 for body in batch.column(0).to_pylist():
                     classes, _ = sent.value.read(body or "")
-                    if len(classes):
-                        around.append(windows(classes))
-                        middle.append(classes)
-                        held += len(classes)
+                    masked = np.arange(len(classes) % MASKED, len(classes), MASKED)
+                    if len(masked):
+                        around.append(windows(classes)[masked])
+                        middle.append(classes[masked])
+                        held += len(masked)
                     if held >= 64 * BATCH:
                         own, words = _steps(own, around, middle, past), words + held
                         around, middle, held = [], [], 0
@@ -192,7 +202,7 @@ def score_text(text: str, vocabulary: Vocabulary, network: Network) -> tuple[int
     for i in range(0, len(classes), 1 << 14):
         part = classes[i:i + (1 << 14)]
         around = windows(classes[max(0, i - REACH):i + (1 << 14) + REACH])[min(i, REACH):][:len(part)]
-        total += float(network.predict(around)[1][np.arange(len(part)), part].sum())
+        total += float(network.predict(around)[1][np.arange(len(part)), part].sum(dtype=float))
     return len(classes), total
 
 

@@ -10,7 +10,7 @@ OTHER = "Translate the following proverb into plain words and explain where peop
 
 
 def leaks(text, share=0.8):
-    return [i for i, _ in Index([(1, ITEM), (2, OTHER), (3, "too short"), (4, None)]).leaks(text, share)]
+    return [i for i, _ in Index([(1, ITEM), (2, OTHER), (3, "too short"), (4, None)], share).leaks(text)]
 
 
 def test_finds_verbatim_and_changed_parameters():
@@ -30,9 +30,9 @@ def test_ignores_other_texts():
 
 def test_slots_must_fit_together():
     item = "take 5 of 7 red apples then 5 of 7 green ones then 5 of 7 blue ones then rest"
-    index = Index([(1, item)])
-    assert index.leaks(item.replace("5", "8").replace("7", "9"), 0.8)
-    assert not index.leaks("take 1 of 2 red apples then 3 of 4 green ones then 5 of 6 blue ones then rest", 0.8)
+    index = Index([(1, item)], 0.8)
+    assert index.leaks(item.replace("5", "8").replace("7", "9"))
+    assert not index.leaks("take 1 of 2 red apples then 3 of 4 green ones then 5 of 6 blue ones then rest")
 
 
 def test_blocks_give_the_same_result(spark):
