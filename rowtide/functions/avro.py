@@ -96,12 +96,14 @@ def _read_long(buf, pos):
     n = b & 0x7F
     shift = 7
     while b & 0x80:
+        if shift > 63:
+            raise AvroError("varint longer than 10 bytes")
         b = buf[pos]
         pos += 1
         n |= (b & 0x7F) << shift
         shift += 7
-        if shift > 63:
-            raise AvroError("varint longer than 10 bytes")
+    if n >> 64:
+        raise AvroError("long out of range")
     return (n >> 1) ^ -(n & 1), pos
 
 

@@ -132,16 +132,18 @@ def decode_by_id(df: DataFrame, registry: DataFrame, col: str = "value",
     job at the first such row instead.
     """
     out, rtype = _decode(df, registry, col, "-value", subject_like, reader_schema)
+    failure = F.lit(None)
+    if mode.upper() == "FAILFAST":  # in every decoded column, as a job may select any of them
+        failure = F.raise_error(F.concat(
+            F.lit("undecodable message in "), F.col("topic"), F.lit(" partition "),
+            F.col("partition").cast("string"), F.lit(" offset "),
+            F.col("offset").cast("string"), F.lit(": "), F.col("error")))
     for f in rtype.fields:
-        out = out.withColumn(f.name, F.when(F.col("error").isNull(), F.col("_value")[f.name]))
-    out = out.drop("_value")
+        out = out.withColumn(f.name, F.when(F.col("error").isNull(), F.col("_value")[f.name])
+                             .otherwise(failure))
     if mode.upper() == "FAILFAST":
-        out = out.withColumn("error", F.when(
-            F.col("error").isNull(), F.col("error")).otherwise(F.raise_error(F.concat(
-                F.lit("undecodable message in "), F.col("topic"), F.lit(" partition "),
-                F.col("partition").cast("string"), F.lit(" offset "),
-                F.col("offset").cast("string"), F.lit(": "), F.col("error")))))
-    return out
+        out = out.withColumn("error", F.when(F.col("error").isNotNull(), failure))
+    return out.drop("_value")
 
 
 def decode_latest(df: DataFrame, registry: DataFrame, col: str = "value",

@@ -8,15 +8,31 @@ before image. Older versions are read into the newest shape.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames, serde
+from rowtide.sources import registry as reg
 
 CUSTOMERS = ".shop.customers"
 ORDERS = ".shop.orders"
 
 
+def envelope_with_ids(schema_json: str) -> str:
+    """An envelope schema whose row images hold only the row's id."""
+    def cut(node):
+        if isinstance(node, list):
+            return [cut(n) for n in node]
+        if isinstance(node, dict) and node.get("type") == "record":
+            return node | {"fields": [f for f in node["fields"] if f["name"] == "id"]}
+        return node
+
+    schema = json.loads(schema_json)
+    return json.dumps(schema | {"fields": [f | {"type": cut(f["type"])} for f in schema["fields"]]})
+
+
 def topics_like(records: DataFrame, suffix: str | None) -> DataFrame:
     """Messages of the topics ending in ``suffix`` (all topics for None).
 
@@ -30,10 +46,11 @@ def decode_changes(records: DataFrame, registry: DataFrame, suffix: str = CUSTOM
                    reader_schema: str | None = None) -> DataFrame:
     """Every message of the suffix's topics, decoded by id, with ``error`` and ``id``.
 
-    With ``suffix=None`` every topic is decoded with its own writer schemas;
-    the images then share the newest shape of any table, which suits checks
-    that only need ``error`` and the envelope.
+    With ``suffix=None`` every topic is decoded with its own writer schemas and
+    the images keep only their ``id``, as tables may differ in everything else.
     """
+    if suffix is None and reader_schema is None:
+        reader_schema = envelope_with_ids(reg.newest_schema(registry, "%-value")[1])
     like = f"%{suffix}-value" if suffix else "%-value"
     out = serde.decode_by_id(topics_like(records, suffix), registry,
                              subject_like=like, reader_schema=reader_schema)

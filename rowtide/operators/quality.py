@@ -127,10 +127,10 @@ def schema_version_usage(records: DataFrame, registry: DataFrame) -> DataFrame:
     The registry lookup joins the aggregate, which has one row per topic, id
     and day, not the messages.
     """
-    framed = (records.dropDuplicates(POSITION)
-                     .where(frames.frame_status("value") == frames.FRAME_OK)
-                     .select("topic", frames.schema_id("value").alias("schema_id"),
-                             utc_day_of_timestamp(F.col("timestamp")).alias("day")))
+    framed = (records.where(frames.frame_status("value") == frames.FRAME_OK)
+                     .select(*POSITION, frames.schema_id("value").alias("schema_id"),
+                             utc_day_of_timestamp(F.col("timestamp")).alias("day"))
+                     .dropDuplicates(POSITION))
     usage = framed.groupBy("topic", "schema_id", "day").agg(F.count("*").alias("messages"))
     known = reg.registered_ids(registry).select(
         F.col("subject").alias("_subject"), F.col("schema_id").alias("_sid"),

@@ -25,7 +25,7 @@ def replication_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Capture lag per topic and UTC day of the source commit."""
     return (_lagged(spark, folder).withColumn("day", utc_day_of_ms(F.col("ts_ms")))
             .groupBy("topic", "day").agg(
-                F.count_distinct("offset").alias("deliveries"), F.avg("lag_ms").alias("avg_lag_ms"),
+                F.count("*").alias("deliveries"), F.avg("lag_ms").alias("avg_lag_ms"),
                 F.max("lag_ms").alias("max_lag_ms"), F.min("lag_ms").alias("min_lag_ms")))
 
 
@@ -69,7 +69,7 @@ def redelivered_changes(spark: SparkSession, folder: str) -> DataFrame:
     recs = records(spark, folder)
     reg = registry(spark, folder)
     parts = [ch.changes(recs, reg, s).select("topic", "partition", "offset", "timestamp",
-                                             "value", "id", "seq")
+                                             F.sha2("value", 256).alias("value"), "id", "seq")
              for s in table_suffixes(reg)]
     df = parts[0]
     for p in parts[1:]:
@@ -116,12 +116,14 @@ def key_value_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tombstone_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Deletes without their tombstone and tombstones without a delete."""
-    recs = records(spark, folder)
+    """Deletes without their tombstone and tombstones without a delete.
+
+    Messages belong together by their key, also those that hold no change.
+    """
     reg = registry(spark, folder)
-    changes = (all_changes(spark, folder)
-               .select(*POSITION, "id", F.col("op").alias("kind")))
-    stones = (serde.decode_keys(recs.where(F.col("value").isNull()), reg)
-              .select(*POSITION, F.col("key_id").alias("id"), F.lit("tombstone").alias("kind")))
-    kinds = changes.unionByName(stones).dropDuplicates(POSITION)
+    keyed = serde.decode_keys(ch.distinct_positions(records(spark, folder)), reg)
+    kind = (F.when(F.col("value").isNull(), "tombstone")
+             .when(F.col("error").isNull(), F.col("op")).otherwise("undecodable"))
+    kinds = ch.decode_changes(keyed, reg, suffix=None).select(
+        *POSITION, F.col("key_id").alias("id"), kind.alias("kind"))
     return quality.tombstone_checks(kinds.where(F.col("id").isNotNull()))

@@ -17,18 +17,18 @@ def registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "registry_schemas")
 
 
+#: Bytes of one ordinary scan split; a table below it may be a single row group.
+ONE_SPLIT = 128 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core before Python decoding.
+    """Spread a table smaller than one scan split over the cores before Python decoding.
 
-    A large topic already arrives in many splits and is left alone; a small
-    one stored as a single row group would otherwise decode in one task.
+    Such a table would decode in one task. The shuffle moves at most
+    ``ONE_SPLIT`` bytes on any cluster; every larger table is read where it lies.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size < ONE_SPLIT else df
 
 
 def customer_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,11 +97,17 @@ def assign_foreign_keys(children: DataFrame, parents: DataFrame, fk: str, parent
 
 def generate_tables(spark: SparkSession, folder: str, n: int = 10,
                     tables: tuple[str, ...] = TABLES, seed: int = 0) -> DataFrame:
-    """``n`` generated rows per table: ``tbl, id`` and the money value (null for customers)."""
-    read_table(spark, folder, "shop_products").schema  # the shop tables the rows stand in for
+    """``n`` generated rows per table: ``tbl, id`` and the money value (null for customers).
+
+    Customers and products get the columns and types of the folder's own tables.
+    """
+    shapes = {"customers": read_table(spark, folder, "customer_extracts").drop("server", "extract_date"),
+              "products": read_table(spark, folder, "shop_products").drop("server")}
     parts = []
     for tbl in tables:
         rows = generate_rows(spark, tbl, n, seed)
+        if tbl in shapes:
+            rows = rows.select([F.col(f.name).cast(f.dataType) for f in shapes[tbl].schema])
         value = F.col(MONEY[tbl][0]) if tbl in MONEY else F.lit(None).cast("decimal(10,2)")
         parts.append(rows.select(F.lit(tbl).alias("tbl"), "id", value.alias("money")))
     out = parts[0]

@@ -87,7 +87,7 @@ def drain_and_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """The change-log stream run until all available input is committed, then read."""
     use_utc(spark)
     output = run_changelog(spark, src.table_source(folder), registry(spark, folder),
-                           job="drained-changelog", fresh=True, timeout_s=3600)
+                           job="drained-changelog", fresh=True)
     return sinks.read_committed(spark, output)
 
 

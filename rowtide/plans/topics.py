@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.functions import envelope, frames, serde
 from rowtide.operators import changes as ch
 from rowtide.operators import quality
-from rowtide.plans.inputs import customer_changes, records, registry
+from rowtide.plans.inputs import customer_changes, records, registry, table_suffixes
 from rowtide.sources import registry as reg
 from rowtide.session import job_root
 from rowtide.sources import topics as src
@@ -81,23 +81,31 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_dead_letters(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Decoded changes and dead letters written as two tables from one decode; dead letters read back.
+    """Decoded changes and dead letters written as tables from one decode; dead letters read back.
 
-    The decoded messages are kept (memory, then disk) while both tables are
-    written, so each message is decoded once; a lost cached block is simply
-    decoded again. ``path`` defaults to a fresh job folder.
+    Changes go to one folder per captured table, ``changes/<db>.<table>``, with
+    that table's own columns. The decoded messages are kept (memory, then disk)
+    while both outputs are written, so each message is decoded once; a lost
+    cached block is simply decoded again. ``path`` defaults to a fresh job folder.
     """
     root = path or job_root(spark, "dead-letters")
-    decoded = ch.decode_changes(records(spark, folder), registry(spark, folder), suffix=None)
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = quality.split_dead_letters(decoded)
-        good.write.mode("errorifexists").parquet(os.path.join(root, "changes"))
-        bad.select(*POSITION, "timestamp", "reason", "head").write.mode("errorifexists").parquet(
-            os.path.join(root, "dead_letters"))
-    finally:
-        decoded.unpersist()
-    return spark.read.parquet(os.path.join(root, "dead_letters"))
+    recs, reg = records(spark, folder), registry(spark, folder)
+    suffixes = table_suffixes(reg)
+    letters = os.path.join(root, "dead_letters")
+    for suffix in suffixes:
+        decoded = ch.decode_changes(recs, reg, suffix).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = quality.split_dead_letters(decoded)
+            good.write.parquet(os.path.join(root, "changes", suffix.lstrip(".")))
+            bad.select(*POSITION, "timestamp", "reason", "head").write.mode("append").parquet(letters)
+        finally:
+            decoded.unpersist()
+    unknown = recs
+    for suffix in suffixes:
+        unknown = unknown.where(~F.col("topic").endswith(suffix))
+    bad = quality.split_dead_letters(ch.decode_changes(unknown, reg, suffix=None))[1]
+    bad.select(*POSITION, "timestamp", "reason", "head").write.mode("append").parquet(letters)
+    return spark.read.parquet(letters)
 
 
 def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ Subjects are ``<topic>-value`` and ``<topic>-key``; one schema text keeps one
 global id under every subject. The registry is metadata: it grows with the
 number of tables and schema versions, not with the number of messages, so the
 jobs read it once per run and, where a decoder needs the schema text itself,
-bring the few distinct schemas to the driver behind a size check.
+bring the distinct schemas of the tables it reads to the driver.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import frames
 
-#: Refuse to ship more distinct writer schemas than this into a decoder.
-MAX_SCHEMAS = 10_000
-
 
 def latest_schemas(registry: DataFrame) -> DataFrame:
     """Each subject's highest version, with its id and schema text.
@@ -58,9 +55,7 @@ def attach_schemas(records: DataFrame, registry: DataFrame, col: str = "value",
 def schema_texts(registry: DataFrame, subject_like: str | None = None) -> dict[int, str]:
     """Distinct ``schema_id -> schema_json`` for subjects matching a SQL LIKE pattern."""
     reg = registry if subject_like is None else registry.where(F.col("subject").like(subject_like))
-    rows = reg.select("schema_id", "schema_json").distinct().limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} distinct schemas match {subject_like!r}")
+    rows = reg.select("schema_id", "schema_json").distinct().collect()
     return {int(r.schema_id): r.schema_json for r in rows}
 
 

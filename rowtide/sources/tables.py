@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 # The shop tables' column types, as the source database declares them.
 SHOP_SPECS = {
     "customers": "id INT, name VARCHAR(255) NOT NULL, address VARCHAR(255), "
-                 "phone_number VARCHAR(255), email VARCHAR(255), "
+                 "phone_number VARCHAR(50), email VARCHAR(255), "
                  "created_at TIMESTAMP, updated_at TIMESTAMP",
     "products": "id INT, name VARCHAR(255) NOT NULL, price DECIMAL(10,2), "
                 "created_at TIMESTAMP, updated_at TIMESTAMP",
@@ -105,7 +105,7 @@ def ensure_tables(spark: SparkSession, target, specs: dict[str, str]) -> DataFra
             create_table(spark, target, table, spec)
             report.append((table, "created", None))
         except Exception as exc:  # reported per table so the others still run
-            report.append((table, "failed", str(exc).strip().splitlines()[0][:500]))
+            report.append((table, "failed", str(exc).strip()))
     return spark.createDataFrame(report, "tbl string, status string, error string")
 
 

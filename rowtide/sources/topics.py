@@ -60,8 +60,8 @@ def read_topic_stream(spark: SparkSession, source, topics: list[str] | None = No
         return reader.load().select(*COLUMNS)
     reader = spark.readStream.schema(RECORD_SCHEMA).option(
         "ignoreMissingFiles", str(not fail_on_data_loss).lower())
-    if starting == "latest":
-        reader = reader.option("latestFirst", "true")
+    if starting != "earliest":
+        raise ValueError("a folder of messages can only be read from its earliest file")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, name = _stream_location(spark, source)
@@ -74,10 +74,9 @@ def read_topic_stream(spark: SparkSession, source, topics: list[str] | None = No
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream watches a folder. A topic table stored as one Parquet file
     is watched through its parent folder, filtered to that file name."""
-    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return path.rstrip("/").rsplit("/", 1)[0], name
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
     return path, None
 
 

@@ -7,13 +7,10 @@
   one folder per micro-batch id. A replayed batch overwrites its own folder, so
   the result stays the same; :func:`read_updates` takes each key's row from the
   newest batch, which is the final value of the aggregate.
-* :func:`upsert_replica` merges each micro-batch of changes into a written
-  replica table that remembers deletes with their ``seq``; merging is a grouped
-  ``max`` of ``(seq, op, image)``, so replays, repeats and late arrivals leave
-  it unchanged. The table is split into hash buckets of the key, each with two
-  slots that take turns; a commit log names every bucket's current slot, so a
-  batch rewrites only the buckets it touches, nothing is ever deleted, and a
-  failed batch leaves the last version readable.
+* :func:`upsert_replica` keeps a replica table that remembers deletes with
+  their ``seq``. Each micro-batch writes only the keys it changes; every so many
+  batches they are folded into a new base table. Merging is a grouped ``max`` of
+  ``(seq, op, image)``, so replays, repeats and late arrivals change nothing.
 
 Every folder lives under a job folder (see :func:`rowtide.session.job_root`)
 next to its checkpoint.
@@ -29,9 +26,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
-VERSION = "version"
-SLOT = "slot"
-COMMITS = "_commits"
+FOLDS = "folds"
+#: Micro-batches between two complete base tables of a replica.
+FOLD_EVERY = 50
 
 
 def start(writer, checkpoint: str, available_now: bool = True,
@@ -61,7 +58,7 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600) -> int:
+def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float | None = None) -> int:
     """Stop ``query`` once it has committed ``batches`` micro-batches (or has ended).
 
     Returns the number of committed batches seen. A stop between batches loses
@@ -70,9 +67,12 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 3
     """
     import time
 
-    deadline = time.time() + timeout_s
+    deadline = time.time() + timeout_s if timeout_s else None
     done = 0
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
+        if deadline and time.time() > deadline:
+            query.stop()
+            raise TimeoutError(f"only {done} of {batches} micro-batches after {timeout_s}s")
         progress = query.lastProgress
         done = 0 if progress is None else int(progress["batchId"]) + 1
         if done >= batches:
@@ -127,33 +127,6 @@ def read_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
                                                                      for c in cols])
 
 
-BUCKET = "bucket"
-BUCKETS = 64
-
-
-def _bucket_of(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def committed_slots(spark: SparkSession, path: str, below: int | None = None) -> dict[int, int]:
-    """``bucket -> slot`` of each bucket's newest committed version (before ``below``)."""
-    try:
-        commits = spark.read.parquet(os.path.join(path, COMMITS))
-    except AnalysisException:
-        return {}
-    if below is not None:
-        commits = commits.where(F.col(VERSION) < below)
-    newest = commits.groupBy(BUCKET).agg(F.max(F.struct(VERSION, SLOT)).alias("_n"))
-    return {int(r[BUCKET]): int(r["_n"][SLOT]) for r in newest.collect()}
-
-
-def _in_slots(slots: dict[int, int]) -> F.Column:
-    cond = F.lit(False)
-    for bucket, slot in slots.items():
-        cond = cond | ((F.col(BUCKET) == F.lit(bucket)) & (F.col(SLOT) == F.lit(slot)))
-    return cond
-
-
 def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFrame:
     """Per key, the row with the highest ``seq``; deletes kept with their ``seq``."""
     last = F.max(F.struct("seq", "op", image))
@@ -162,56 +135,48 @@ def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFr
         F.col(f"_l.{image}").alias(image))
 
 
+def last_fold(spark: SparkSession, path: str, below: int | None = None) -> int:
+    """The newest batch folded into a complete base table (before ``below``); -1 if none."""
+    try:
+        folds = spark.read.parquet(os.path.join(path, FOLDS))
+    except AnalysisException:
+        return -1
+    newest = folds.where(F.lit(below is None) | (F.col(BATCH) < F.lit(below or 0))).agg(F.max(BATCH))
+    found = newest.first()[0]
+    return -1 if found is None else found
+
+
+def replica_state(spark: SparkSession, path: str, keys: list[str], below: int | None = None) -> DataFrame:
+    """Every key's last change, deletes included: the newest base and the batches after it."""
+    folded = last_fold(spark, path, below)
+    rows = (spark.read.parquet(os.path.join(path, "changes")).where(F.col(BATCH) > folded)
+                 .select(*keys, "seq", "op", "after"))
+    if folded >= 0:
+        rows = rows.unionByName(spark.read.parquet(os.path.join(path, "base", str(folded))))
+    return merge_last(rows, keys)
+
+
 def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[str],
                    available_now: bool = True, name: str | None = None,
-                   buckets: int = BUCKETS) -> StreamingQuery:
+                   fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Merge every micro-batch of changes into the replica table at ``path``.
 
-    The table holds ``keys, seq, op, after`` for every key seen, deletes
-    included, split into ``buckets`` hash buckets of the key. A batch rewrites
-    only the buckets its changes fall in: each such bucket's committed rows
-    are merged with the batch and written to the bucket's other slot, then
-    ``(version, bucket, slot)`` rows are appended to ``path/_commits``. A
-    batch that fails part-way leaves every committed slot untouched, and
-    replaying it rewrites the same slots with the same rows. Untouched
-    buckets are never read or written, so a batch costs the size of the
-    buckets it changes, not of the table.
+    A batch writes one row per key it changes, to a folder named by its id; a
+    replayed batch overwrites that folder with the same rows. After every
+    ``fold_every`` batches all rows so far are merged into a new base table,
+    which counts once its completion is recorded. ``fold_every`` may change
+    between restarts: it decides only how many batches a reader merges.
     """
     spark = changes.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = merge_last(batch.select(*keys, "seq", "op", "after"), keys).withColumn(
-            BUCKET, _bucket_of(keys, buckets)).persist()
-        incoming = fresh
-        try:
-            touched = [int(r[BUCKET]) for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            live = committed_slots(spark, path, below=batch_id)
-            current = {b: live[b] for b in touched if b in live}
-            if current:
-                stored = (spark.read.parquet(path).where(_in_slots(current))
-                               .select(*keys, "seq", "op", "after"))
-                incoming = merge_last(stored.unionByName(incoming.drop(BUCKET)), keys) \
-                    .withColumn(BUCKET, _bucket_of(keys, buckets))
-            target = {b: 1 - current.get(b, 1) for b in touched}
-            slot = F.lit(0)
-            for b, s in target.items():
-                slot = F.when(F.col(BUCKET) == F.lit(b), F.lit(s)).otherwise(slot)
-            # Each bucket goes to ``spread`` tasks, so it is written as a few
-            # files however many tasks the merge ran in.
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            spread = max(1, parts // max(1, len(touched)))
-            salt = F.pmod(F.xxhash64(F.lit("file"), *[F.col(k) for k in keys]), F.lit(spread))
-            (incoming.withColumn(SLOT, slot).repartition(F.col(BUCKET), salt)
-                     .write.mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(BUCKET, SLOT).parquet(path))
-            spark.createDataFrame([(batch_id, b, s) for b, s in sorted(target.items())],
-                                  f"{VERSION} long, {BUCKET} int, {SLOT} int").coalesce(1) \
-                .write.mode("append").parquet(os.path.join(path, COMMITS))
-        finally:
-            fresh.unpersist()
+        merge_last(batch.select(*keys, "seq", "op", "after"), keys).write.mode("overwrite").parquet(
+            os.path.join(path, "changes", f"{BATCH}={batch_id}"))
+        if (batch_id + 1) % fold_every == 0:
+            replica_state(spark, path, keys, below=batch_id).write.mode("overwrite").parquet(
+                os.path.join(path, "base", str(batch_id)))
+            spark.createDataFrame([(batch_id,)], f"{BATCH} long").coalesce(1).write.mode(
+                "append").parquet(os.path.join(path, FOLDS))
 
     writer = changes.writeStream.outputMode("append").foreachBatch(merge)
     if name:
@@ -220,11 +185,8 @@ def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[st
 
 
 def read_replica(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The replica as of the newest committed version: live keys and their images."""
-    slots = committed_slots(spark, path)
-    if not slots:
-        raise FileNotFoundError(f"no committed replica version under {path}")
-    state = spark.read.parquet(path).where(_in_slots(slots)).drop(BUCKET, SLOT)
+    """The replica as of the newest written batch: live keys and their images."""
+    state = replica_state(spark, path, keys)
     fields = [f.name for f in state.schema["after"].dataType.fields if f.name not in keys]
     return state.where(F.col("op") != "d").select(*keys, *[F.col("after")[f].alias(f)
                                                             for f in fields])

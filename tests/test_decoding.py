@@ -79,8 +79,26 @@ def test_dead_letter_split_accounts_for_every_row(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     out = str(tmp_path / "split")
     bad = topics.split_dead_letters(spark, folder, out).count()
-    good = spark.read.parquet(os.path.join(out, "changes")).count()
+    orders = spark.read.parquet(os.path.join(out, "changes", "shop.orders"))
+    assert orders.where("after.customer_id is not null and after.amount is not null").count() > 0
+    good = orders.count() + spark.read.parquet(os.path.join(out, "changes", "shop.customers")).count()
     recs = spark.read.parquet(os.path.join(folder, "topic_records.parquet"))
     stones = recs.where("value IS NULL").count()
     assert good + bad + stones == recs.count()
     assert bad > 0 and good > 0
+
+
+def test_fail_fast_stops_whatever_is_selected(spark, data_root):
+    import os
+
+    import pytest
+
+    from rowtide.functions import serde
+    from rowtide.plans.inputs import records, registry
+
+    folder = os.path.join(data_root, "odd")
+    recs = records(spark, folder).where("topic like '%.shop.customers' and value is not null")
+    decoded = serde.decode_by_id(recs, registry(spark, folder), mode="FAILFAST")
+    for column in ("after", "op", "error"):
+        with pytest.raises(Exception, match="undecodable message in"):
+            decoded.select(column).collect()

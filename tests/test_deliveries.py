@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -47,13 +48,13 @@ def test_tombstone_checks_match_brute_force(spark, data_root):
     from rowtide.plans.inputs import records, registry
 
     folder = os.path.join(data_root, "odd")
+    position = ("topic", "partition", "offset")
+    ops = {tuple(r[c] for c in position): r["op"] for r in all_changes(spark, folder).select(*position, "op").collect()}
+    keyed = serde.decode_keys(records(spark, folder), registry(spark, folder))
     msgs = {}
-    for r in all_changes(spark, folder).select("topic", "partition", "offset", "id", "op").collect():
-        msgs[(r["topic"], r["partition"], r["offset"])] = (r["id"], r["op"])
-    stones = serde.decode_keys(records(spark, folder).where("value IS NULL"),
-                               registry(spark, folder))
-    for r in stones.select("topic", "partition", "offset", "key_id").collect():
-        msgs.setdefault((r["topic"], r["partition"], r["offset"]), (r["key_id"], "tombstone"))
+    for r in keyed.select(*position, "key_id", F.col("value").isNull().alias("empty")).collect():
+        at = tuple(r[c] for c in position)
+        msgs[at] = (r["key_id"], "tombstone" if r["empty"] else ops.get(at, "undecodable"))
     logs = {}
     for (topic, part, off), (key, kind) in msgs.items():
         if key is not None:
@@ -120,3 +121,20 @@ def test_late_and_redelivered_changes_match_brute_force(spark, data_root):
                                                    r["last_offset"])
                  for r in deliveries.redelivered_changes(spark, folder).collect()}
     assert got_again == want_again
+
+
+def test_lag_stats_count_every_partition(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    want = {}
+    seen = set()
+    for r in all_changes(spark, folder).select("topic", "partition", "offset", "ts_ms",
+                                               F.unix_millis("timestamp").alias("at")).collect():
+        if (r["topic"], r["partition"], r["offset"]) not in seen:
+            seen.add((r["topic"], r["partition"], r["offset"]))
+            want.setdefault((r["topic"], r["ts_ms"] // 86_400_000), []).append(r["at"] - r["ts_ms"])
+    got = {(r["topic"], (r["day"] - dt.date(1970, 1, 1)).days): r for r in
+           deliveries.replication_lag_stats(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, lags in want.items():
+        assert (got[k]["deliveries"], got[k]["max_lag_ms"], got[k]["min_lag_ms"]) == (len(lags), max(lags), min(lags))
+        assert math.isclose(got[k]["avg_lag_ms"], sum(lags) / len(lags))

@@ -23,7 +23,12 @@ def test_changelog_stream_matches_batch_decoding(spark, data_root):
     folder = os.path.join(data_root, "odd")
     log = streams.ingest_changelog(spark, folder)
     batch = topics.flatten_images(spark, folder)
-    assert log.count() >= batch.count()
+    cols = [f"`{c}`" for c in log.columns if c != "processing_time"]
+    latest = topics.decode_latest(spark, folder).where("ok").count()
+    shown, want = _rows(log, cols), _rows(batch, cols)
+    filled = {row: n for row, n in shown.items() if set(row) != {"None"}}
+    assert sum(filled.values()) == latest > 0
+    assert all(n <= want[row] for row, n in filled.items())
 
 
 def test_delta_changelog_fails_clearly_without_the_format(spark, data_root):
@@ -52,14 +57,41 @@ def test_streamed_replica_equals_batch_latest_state(spark, data_root, tmp_path):
     stream = changelog.topic_stream(spark, arrivals, ch.CUSTOMERS, max_files_per_trigger=1)
     keys = ["server", "id"]
     query = sinks.upsert_replica(ch.changes(stream, reg, ch.CUSTOMERS), str(tmp_path / "replica"),
-                                 str(tmp_path / "checkpoint"), keys, buckets=4)
+                                 str(tmp_path / "checkpoint"), keys, fold_every=2)
     sinks.drain(query)
     got = sinks.read_replica(spark, str(tmp_path / "replica"), keys)
     want = replica.latest_state(ch.changes(spark.read.parquet(arrivals), reg, ch.CUSTOMERS), keys)
     cols = want.columns
     assert _rows(got, cols) == _rows(want, cols)
-    batches = spark.read.parquet(str(tmp_path / "replica" / "_commits")).select("version")
-    assert batches.distinct().count() >= 3
+    assert spark.read.parquet(str(tmp_path / "replica" / "changes")).select("batch_id").distinct().count() >= 3
+    assert sinks.last_fold(spark, str(tmp_path / "replica")) >= 1
+
+
+def test_replica_survives_a_replay_and_another_fold_setting(spark, tmp_path):
+    from rowtide.streaming import sinks
+
+    shape = "id int, seq long, op string, after struct<id:int,name:string>"
+    batches = [[(i, 1, "c", (i, "first")) for i in range(200)], [(7, 2, "u", (7, "second"))],
+               [(7, 2, "u", (7, "second")), (8, 3, "d", None)], [(9, 4, "u", (9, "late")), (7, 1, "c", (7, "first"))]]
+    source, replica = str(tmp_path / "in"), str(tmp_path / "replica")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, shape).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(shape).parquet(source)
+        sinks.drain(sinks.upsert_replica(stream, replica, str(tmp_path / "checkpoint"), ["id"], fold_every=(3, 2, 1, 5)[i]))
+    got = {r.id: r.name for r in sinks.read_replica(spark, replica, ["id"]).collect()}
+    assert got == {i: {7: "second", 9: "late"}.get(i, "first") for i in range(200) if i != 8}
+    assert spark.read.parquet(replica + "/changes").where("batch_id = 1").count() == 1
+
+
+def test_sessions_split_at_exactly_one_gap(spark):
+    from rowtide.streaming import analytics
+
+    minute = 60_000
+    times = [0, 30 * minute - 1, 60 * minute - 1, 61 * minute]
+    changes = spark.createDataFrame([("t", 1, i, ms) for i, ms in enumerate(times)], "topic string, id int, seq long, ts_ms long")
+    got = sorted((r.session_start.timestamp() * 1000, r.session_end.timestamp() * 1000, r.changes)
+                 for r in analytics.edit_sessions(changes).collect())
+    assert got == [(0, 60 * minute - 1, 2), (60 * minute - 1, 91 * minute, 2)]
 
 
 def test_change_activity_stream_counts_each_change_once(spark, data_root):
