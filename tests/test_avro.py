@@ -54,7 +54,7 @@ def test_cut_off_and_trailing_bytes_are_errors():
 
 @pytest.mark.parametrize("number", [0, -1, 2**62 - 1, 2**62, 2**63 - 1, -2**62 - 1, -2**63])
 def test_longs_of_every_length(number):
-    node = avro.parse_schema("long")
+    node = avro.parse_schema('"long"')
     payload = avro.encode_datum(avro.compile_writer(node), number)
     assert avro.decode_datum(avro.compile_reader(node), payload) == number
 
@@ -62,4 +62,4 @@ def test_longs_of_every_length(number):
 @pytest.mark.parametrize("payload", [b"\xff" * 10 + b"\x01", b"\xff" * 9 + b"\x02"])
 def test_numbers_beyond_a_long_are_errors(payload):
     with pytest.raises(avro.AvroError):
-        avro.decode_datum(avro.compile_reader(avro.parse_schema("long")), payload)
+        avro.decode_datum(avro.compile_reader(avro.parse_schema('"long"')), payload)
