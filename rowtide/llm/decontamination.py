@@ -33,7 +33,7 @@ EDGES = string.punctuation.replace("%", "").replace("$", "") + "«»„“”‘
 SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 NUM, UNIT, NAME = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<unit>", "<name>"))
 #: Words whose codes a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 IS_NUMBER, IS_UNIT, IS_NAME, ENDS, WORDLESS = 1, 2, 4, 8, 16
 
 

@@ -25,7 +25,7 @@ GATHERED = 8_000_000
 #: A punctuation mark after a letter or digit begins a word of its own.
 MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,;:!?])")
 #: Words in each of the two generations that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def split_words(text: str) -> list[bytes]:

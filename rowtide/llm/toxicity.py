@@ -38,7 +38,7 @@ INSULTS = "idiot stupid moron scum loser trash pathetic worthless disgusting clo
 INSULT_WEIGHT = 2.0
 THREAT_WEIGHT = 3.0
 EDGES = string.punctuation + "«»„“”‘’…–—¿¡"
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def clause_weight(symbols: list[tuple[str | None, float]]) -> float:
