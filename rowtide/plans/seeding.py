@@ -9,6 +9,7 @@ uniform on 10 to 500, both rounded to 2 places.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,30 +138,42 @@ def seed_source_tables(spark: SparkSession, target, n: int = 10, seed: int = 0,
     Ids continue from each table's largest id. Orders draw their customer and
     product ids from the parent tables as they stand after this run's parent
     rows, so every reference exists. All rows are generated before the first
-    append, so a generation error leaves every table as it was.
+    append. A table that cannot be read or written gets a warning and no rows;
+    the others are filled all the same.
     """
     report = tb.ensure_tables(spark, target, {t: tb.SHOP_SPECS[t] for t in TABLES})
-    failed = [r["tbl"] for r in report.collect() if r["status"] == "failed"]
-    new = {}
-    for tbl in ("customers", "products"):
-        if tbl in tables and tbl not in failed:
-            new[tbl] = generate_rows(spark, tbl, n, seed, _next_id(spark, target, tbl), clock)
-    if "orders" in tables and "orders" not in failed:
+    failed = {r["tbl"]: r["error"] for r in report.collect() if r["status"] == "failed"}
+    staged: dict[str, DataFrame] = {}
+
+    def orders_with_parents() -> DataFrame:
         orders = generate_rows(spark, "orders", n, seed, _next_id(spark, target, "orders"), clock)
         for fk, parent in (("customer_id", "customers"), ("product_id", "products")):
             current = tb.read_table(spark, target, parent, ["id"])
-            if parent in new:
-                current = current.unionByName(new[parent].select("id"))
+            if parent in staged:
+                current = current.unionByName(staged[parent].select("id"))
             if current.limit(1).count() == 0:
                 raise ValueError(f"parent table {parent!r} is empty")
             orders = assign_foreign_keys(orders, current, fk, "id", seed)
-        cols = [f.name for f in tb.spark_schema(tb.SHOP_SPECS["orders"]).fields]
-        new["orders"] = orders.select(*cols)
-    staged = {t: cut_lineage(df) for t, df in new.items()}
-    for tbl, df in staged.items():
-        tb.write_table(df, target, tbl)
+        return orders.select(*tb.spark_schema(tb.SHOP_SPECS["orders"]).fieldNames())
+
+    for tbl in ("customers", "products", "orders"):
+        if tbl in tables and tbl not in failed:
+            try:
+                rows = orders_with_parents() if tbl == "orders" else generate_rows(
+                    spark, tbl, n, seed, _next_id(spark, target, tbl), clock)
+                staged[tbl] = cut_lineage(rows)
+            except Exception as exc:  # reported below, so that the other tables still get rows
+                failed[tbl] = str(exc)
+    for tbl in list(staged):
+        try:
+            tb.write_table(staged[tbl], target, tbl)
+        except Exception as exc:
+            failed[tbl] = str(exc)
+            del staged[tbl]
+    for tbl, error in failed.items():
+        warnings.warn(f"table {tbl} got no rows: {error}", stacklevel=2)
     if "orders" not in staged:
-        return tb.read_table(spark, target, "orders").limit(0)
+        return spark.createDataFrame([], tb.spark_schema(tb.SHOP_SPECS["orders"]))
     first = _first_written(staged["orders"])
     return tb.read_table(spark, target, "orders").where(F.col("id") >= F.lit(first))
 

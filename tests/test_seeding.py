@@ -63,3 +63,15 @@ def test_seed_appends_orders_with_existing_parents(spark):
     names = tb.read_table(spark, target, "customers").where(
         F.col("name").isNull() | (F.col("name") == "")).count()
     assert names == 0
+
+
+def test_one_broken_table_does_not_stop_the_others(spark):
+    target = tempfile.mkdtemp(prefix="broken-")
+    tb.ensure_tables(spark, target, tb.SHOP_SPECS)
+    os.makedirs(os.path.join(target, "customers"), exist_ok=True)
+    with open(os.path.join(target, "customers", "part-bad.parquet"), "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    with pytest.warns(UserWarning, match="customers"):
+        orders = seeding.seed_source_tables(spark, target, n=5)
+    assert orders.count() == 0
+    assert tb.read_table(spark, target, "products").count() == 5
