@@ -27,8 +27,6 @@ KNOWN = 50_000
 REACH = 2
 HIDDEN = 16
 BATCH = 1024
-#: Every so many words of a document one is masked for training; scoring masks each in turn.
-MASKED = 4
 PAD = FREQUENT + ENDINGS
 CLASSES = PAD + 1
 REMEMBERED = 500_000
@@ -147,9 +145,9 @@ def windows(classes: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 1) -> Network:
-    """Train on every document: each task learns from its own rows, then weights are averaged.
+    """Train on every word of every document: each task learns from its own rows, then weights are averaged.
 
-    Tasks count by the words they masked. All documents take part in each round, and a
+    Tasks count by their words. All documents take part in each round, and a
     table without words leaves the initial network.
     """
     network = Network()
@@ -164,11 +162,10 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             for batch in batches:
                 for body in batch.column(0).to_pylist():
                     classes, _ = sent.value.read(body or "")
-                    masked = np.arange(len(classes) % MASKED, len(classes), MASKED)
-                    if len(masked):
-                        around.append(windows(classes)[masked])
-                        middle.append(classes[masked])
-                        held += len(masked)
+                    if len(classes):
+                        around.append(windows(classes))
+                        middle.append(classes)
+                        held += len(classes)
                     if held >= 64 * BATCH:
                         own, words = _steps(own, around, middle, past), words + held
                         around, middle, held = [], [], 0

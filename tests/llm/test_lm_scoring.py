@@ -54,3 +54,12 @@ def test_odd_texts(spark, fitted):
     assert got[1] == got[2] == (0, 0.0) and got[3].words == 2 and got[3].log_likelihood < 0
     empty = docs.limit(0)
     lm_scoring.train(empty, lm_scoring.count_words(empty))
+
+
+def test_short_texts_take_part_in_training(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, "two words"), (3, "three short words")], "doc_id long, text string")
+    vocabulary = lm_scoring.count_words(docs)
+    untrained = lm_scoring.train(docs.limit(0), vocabulary)
+    for doc_id in (1, 2, 3):
+        trained = lm_scoring.train(docs.where(f"doc_id = {doc_id}"), vocabulary)
+        assert not np.allclose(trained.flat(), untrained.flat())
