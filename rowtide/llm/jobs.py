@@ -85,8 +85,8 @@ def masked_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, words, log_likelihood, per_word`` under a model trained on all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = lm_scoring.count_words(docs)
-    scored = docs.select("doc_id", lm_scoring.score(F.col("text"), vocabulary, lm_scoring.train(docs, vocabulary)).alias("s"))
-    return scored.select("doc_id", "s.*").withColumn("per_word", F.try_divide("log_likelihood", "words"))
+    scored = lm_scoring.score_documents(docs, vocabulary, lm_scoring.train(docs, vocabulary))
+    return scored.withColumn("per_word", F.try_divide("log_likelihood", "words"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

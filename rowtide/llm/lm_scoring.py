@@ -1,108 +1,113 @@
 """Documents scored by a masked language model with a window on both sides.
 
 Words fall into classes: frequent words are their own, others are grouped by
-their ending. A small network predicts each word's class from its neighbours'
-classes; the word's share of its class, counted over the whole corpus, gives
-the rest of its probability. A document's score is the sum of the logarithms.
+their ending. Both kinds grow in number with the vocabulary. A small network
+predicts each word's class from its neighbours' classes; the word's share of its
+class, counted over the whole corpus, gives the rest of its probability. A
+document's score is the sum of the logarithms.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.staging import stage
 
-FREQUENT = 31
-ENDINGS = 32
-#: Most frequent words whose own probability is known; all others share one per class.
-KNOWN = 50_000
+#: Least number of frequent words, and of groups by ending.
+LEAST = 32
 REACH = 2
 HIDDEN = 16
 BATCH = 1024
-PAD = FREQUENT + ENDINGS
-CLASSES = PAD + 1
-REMEMBERED = 500_000
+#: The class beyond both ends of a text.
+PAD = 0
+#: What ``str.split`` takes for space.
+SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
-def ending_class(word: str) -> int:
-    """The class of a word that is not frequent, by its last two characters."""
-    return FREQUENT + xxhash.xxh64_intdigest(word[-2:]) % ENDINGS
+def ending_groups(words: pa.Array, groups: int) -> np.ndarray:
+    """The group of each word, by its last three bytes."""
+    _, ends, data = words.cast(pa.large_string()).buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    found = np.zeros(len(words), np.uint64)
+    for k in range(1, 4):
+        held = np.flatnonzero(ends[1:] - ends[:-1] >= k)
+        found[held] |= data[ends[1:][held] - k].astype(np.uint64) << np.uint64(8 * k)
+    return ((found * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
 
 
 @dataclass
 class Vocabulary:
-    """Word counts of a corpus, reduced to classes and log shares within them."""
+    """Classes of a corpus's words: its frequent words in order, and the log size of every group.
 
-    classes: dict[str, int]
-    shares: dict[str, float]
-    rare: np.ndarray
+    ``counts`` is the table of all words and how often each occurs.
+    """
 
-    def __post_init__(self) -> None:
-        self.seen: dict[str, int] = {}
-        self.of_seen: np.ndarray = np.zeros((2, 1 << 16))
+    frequent: list[str]
+    groups: int
+    sizes: np.ndarray
+    counts: DataFrame | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}, "of_seen": np.zeros((2, 1 << 16))}
+        return self.__dict__ | {"counts": None}
+
+    def classes(self, words: list[str]) -> np.ndarray:
+        """The class of each lower-case word."""
+        listed = pa.array(words, pa.large_string())
+        own = pc.index_in(listed, value_set=pa.array(self.frequent, pa.large_string()))
+        own = own.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        return np.where(own >= 0, own + 1, ending_groups(listed, self.groups) + len(self.frequent) + 1)
 
     def read(self, text: str) -> tuple[np.ndarray, float]:
-        """Classes of a text's words, and the summed log shares of the words in them."""
-        words = text.lower().split()
-        new = set(words).difference(self.seen)
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen, new = {}, set(words)
-        start, end = len(self.seen), len(self.seen) + len(new)
-        while end > self.of_seen.shape[1]:
-            self.of_seen = np.concatenate([self.of_seen, np.zeros_like(self.of_seen)], 1)
-        if new:
-            found = [c if (c := self.classes.get(w)) is not None else ending_class(w) for w in new]
-            self.of_seen[:, start:end] = found, [self.shares.get(w, self.rare[c]) for w, c in zip(new, found, strict=True)]
-            self.seen.update(zip(new, range(start, end), strict=True))
-        at = np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))
-        return self.of_seen[0, at].astype(np.int64), float(self.of_seen[1, at].sum())
+        """Classes of a text's words, and their summed log shares if each occurred once in the corpus."""
+        classes = self.classes(text.lower().split())
+        return classes, -float(self.sizes[classes].sum())
+
+
+def corpus_words(text: Column) -> Column:
+    """The lower-case words of a text, with an empty one where it begins or ends with space."""
+    return F.split(F.lower(text), SPACE)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
-    """Count the words of all texts; the driver receives the most frequent and one sum per class."""
-    words = docs.select(F.explode(F.split(F.lower(text), r"\s+")).alias("word")).where("word <> ''")
+    """Count the words of all texts.
+
+    The numbers of frequent words and of groups by ending are the cube root of the
+    number of different words; only these words and one sum per class leave the executors.
+    """
+    words = docs.select(F.explode(corpus_words(F.col(text))).alias("word")).where("word <> ''")
     counts = stage(words.groupBy("word").count(), "word-counts")
-    top = counts.orderBy(F.desc("count"), "word").limit(KNOWN).collect()
+    groups = max(LEAST, math.ceil(counts.count() ** (1 / 3)))
+    top = counts.orderBy(F.desc("count"), "word").limit(groups).collect()
+    vocabulary = Vocabulary([r.word for r in top], groups, np.zeros(1 + len(top) + groups), counts)
 
     @F.pandas_udf("int")
-    def by_ending(words: pd.Series) -> pd.Series:
-        return words.map(ending_class)
-
-    sums = {r.c: (r.n, r.types) for r in counts.groupBy(by_ending("word").alias("c")).agg(
-        F.sum("count").alias("n"), F.count("*").alias("types")).collect()}
-    classes = {r.word: i for i, r in enumerate(top[:FREQUENT])}
-    total, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for c, (n, t) in sums.items():
-        total[c], types[c] = n, t
-    for r in top[:FREQUENT]:
-        total[ending_class(r.word)] -= r["count"]
-        types[ending_class(r.word)] -= 1
-    listed = np.zeros((2, CLASSES))
-    for r in top[FREQUENT:]:
-        listed[:, ending_class(r.word)] += r["count"], 1
-    size = total + 1
-    rare = np.log((total - listed[0] + 1) / size / (types - listed[1] + 1))
-    shares = {r.word: float(np.log(r["count"] / size[ending_class(r.word)])) for r in top[FREQUENT:]}
-    return Vocabulary(classes, shares | dict.fromkeys(classes, 0.0), rare)
+    def class_of(words: pd.Series) -> pd.Series:
+        return pd.Series(vocabulary.classes(words.tolist()))
+
+    total = np.zeros(len(vocabulary.sizes))
+    for r in counts.groupBy(class_of("word").alias("c")).agg(F.sum("count").alias("n")).collect():
+        total[r.c] = r.n
+    # A frequent word is all of its class; in a group, one count more is left for words that the corpus lacks.
+    total[:1 + len(top)] = 0
+    vocabulary.sizes = np.log(total + 1)
+    return vocabulary
 
 
 class Network:
     """Window network: embedded neighbours are summed, squashed and mapped to class scores."""
 
-    shapes = [(2 * REACH, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-
-    def __init__(self, flat: np.ndarray | None = None) -> None:
+    def __init__(self, classes: int, flat: np.ndarray | None = None) -> None:
+        self.shapes = [(2 * REACH, classes, HIDDEN), (HIDDEN,), (HIDDEN, classes), (classes,)]
         sizes = [int(np.prod(s)) for s in self.shapes]
         if flat is None:
             flat = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
@@ -112,26 +117,31 @@ class Network:
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in (self.embed, self.shift, self.out, self.bias)])
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log probabilities of the middle word's class."""
+    def weigh(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values, and scores of the middle word's class with their exponentials."""
         hidden = np.tanh(sum(self.embed[k][around[:, k]] for k in range(2 * REACH)) + self.shift)
-        scores = hidden @ self.out + self.bias
+        scores = hidden @ self.out
+        scores += self.bias
         scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        return hidden, scores, np.exp(scores)
+
+    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and log probabilities of the middle word's class."""
+        hidden, scores, weights = self.weigh(around)
+        scores -= np.log(weights.sum(1, keepdims=True))
+        return hidden, scores
 
     def learn(self, around: np.ndarray, middle: np.ndarray, past: list[np.ndarray], rate: float = 0.1) -> None:
         """One step of gradient descent with per-weight rates."""
-        hidden, logs = self.predict(around)
-        error = np.exp(logs)
+        hidden, _, error = self.weigh(around)
+        error /= error.sum(1, keepdims=True)
         error[np.arange(len(middle)), middle] -= 1
         error /= len(middle)
         back = (error @ self.out.T) * (1 - hidden * hidden)
-        embed = np.zeros_like(self.embed)
-        marks = np.zeros((CLASSES, len(middle)), np.float32)
-        for k in range(2 * REACH):
-            marks[:] = 0
-            marks[around[:, k], np.arange(len(middle))] = 1
-            embed[k] = marks @ back
+        rows = around + np.arange(2 * REACH) * self.embed.shape[1]
+        at = (rows.T[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+        embed = np.bincount(at, np.tile(back.ravel(), 2 * REACH), self.embed.size)
+        embed = embed.astype(np.float32).reshape(self.embed.shape)
         for weight, slope, square in zip((self.embed, self.shift, self.out, self.bias),
                                          (embed, back.sum(0), hidden.T @ error, error.sum(0)), past, strict=True):
             square += slope * slope
@@ -150,14 +160,15 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
     Tasks count by their words. All documents take part in each round, and a
     table without words leaves the initial network.
     """
-    network = Network()
+    size = len(vocabulary.sizes)
+    network = Network(size)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     for _ in range(rounds):
         start = network.flat()
 
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
-            own, words = Network(start), 0
-            past = [np.full(s, 1e-4, np.float32) for s in Network.shapes]
+            own, words = Network(size, start), 0
+            past = [np.full(s, 1e-4, np.float32) for s in own.shapes]
             around, middle, held = [], [], 0
             for batch in batches:
                 for body in batch.column(0).to_pylist():
@@ -180,7 +191,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
         trained = (docs.select(text).mapInArrow(learn, "at long, weighted double, words long")
                    .groupBy("at").agg((F.sum("weighted") / F.sum("words")).alias("value")).orderBy("at").toPandas())
         if len(trained):
-            network = Network(trained.value.to_numpy())
+            network = Network(size, trained.value.to_numpy())
     return network
 
 
@@ -194,7 +205,7 @@ def _steps(network: Network, around: list[np.ndarray], middle: list[np.ndarray],
 
 
 def score_text(text: str, vocabulary: Vocabulary, network: Network) -> tuple[int, float]:
-    """``(words, summed log probability of each word given those around it)``."""
+    """``(words, summed log probability of each word given those around it)``, as if each occurred once."""
     classes, total = vocabulary.read(text)
     for i in range(0, len(classes), 1 << 14):
         part = classes[i:i + (1 << 14)]
@@ -204,8 +215,25 @@ def score_text(text: str, vocabulary: Vocabulary, network: Network) -> tuple[int
 
 
 def score(text: Column, vocabulary: Vocabulary, network: Network) -> Column:
-    """``(words, log_likelihood)`` of a text; both 0 for null and blank texts."""
+    """``score_text`` of a column; both values are 0 for null and blank texts."""
     @F.pandas_udf("words long, log_likelihood double")
     def scored(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([score_text(t or "", vocabulary, network) for t in texts], columns=["words", "log_likelihood"])
     return scored(text)
+
+
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: Network, text: str = "text") -> DataFrame:
+    """``docs`` without their texts, with ``words`` and ``log_likelihood``.
+
+    Every word counts with its own number of occurrences, joined from the table of
+    all words. Rows are told apart by a number of their own, so ids may repeat.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    words = rows.select("_row", F.explode(corpus_words(F.col(text))).alias("word"))
+    rare = words.where((F.col("word") != "") & ~F.col("word").isin(vocabulary.frequent))
+    own = (rare.join(vocabulary.counts.where("count > 1"), "word")
+           .groupBy("_row").agg(F.sum(F.log("count")).alias("_own")))
+    total = F.col("s.log_likelihood") + F.coalesce("_own", F.lit(0.0))
+    scored = rows.select(*[c for c in rows.columns if c != text], score(F.col(text), vocabulary, network).alias("s"))
+    return (scored.join(own, "_row", "left")
+            .select(*[c for c in docs.columns if c != text], "s.words", total.alias("log_likelihood")))

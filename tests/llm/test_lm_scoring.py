@@ -63,3 +63,17 @@ def test_short_texts_take_part_in_training(spark):
     for doc_id in (1, 2, 3):
         trained = lm_scoring.train(docs.where(f"doc_id = {doc_id}"), vocabulary)
         assert not np.allclose(trained.flat(), untrained.flat())
+
+
+def test_every_word_has_its_own_count_and_classes_grow(spark, fitted):
+    many = spark.range(60_000).select("id", F.repeat(F.concat(F.lit("w"), "id", F.lit("end ")), 3).alias("text"))
+    few = spark.createDataFrame([(-1, "twice-end\u00a0twice-end"), (-1, "once-end"), (None, " ")], "id long, text string")
+    docs = many.union(few)
+    vocabulary = lm_scoring.count_words(docs)
+    assert len(vocabulary.sizes) > len(fitted[0].sizes)
+    scored = lm_scoring.score_documents(few.union(few.where("text = 'once-end'")).union(
+        spark.createDataFrame([(5, "twice-end")], "id long, text string")), vocabulary, lm_scoring.Network(len(vocabulary.sizes)))
+    got = sorted((r.id or 0, r.words, round(r.log_likelihood, 4)) for r in scored.collect())
+    once, twice = got[0][2], got[-1][2]
+    assert [g[:2] for g in got] == [(-1, 1), (-1, 1), (-1, 2), (0, 0), (5, 1)]
+    assert twice - once == pytest.approx(np.log(2), abs=1e-3)
