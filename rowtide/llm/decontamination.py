@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -136,40 +135,54 @@ class Index:
         share = self.share
         if self.anchors is not None and self.anchors.isdisjoint(plain_words(text or "")):
             return []
-        words, codes, slots = template(text or "")
+        words, codes, _ = template(text or "")
         hashes = window_hashes(codes)
         maybe = np.flatnonzero(self.seen[hashes >> self.shift])
         low, high = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
-        found = defaultdict(list)
-        for at, a, b in zip(maybe[low < high].tolist(), low[low < high], high[low < high], strict=True):
-            for k in range(a, b):
-                found[self.owner[k]].append((at, int(self.place[k])))
+        maybe, low, times = maybe[low < high], low[low < high], (high - low)[low < high]
+        k = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at, owner, place = np.repeat(maybe, times), self.owner[k], self.place[k]
+        order = np.argsort(owner, kind="stable")
         out = []
-        for item, hits in found.items():
-            if len(hits) >= share * self.sizes[item]:
-                most = self._consistent(item, hits, words, slots) / self.sizes[item]
+        for hits in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+            if len(hits) and len(hits) >= share * self.sizes[item := owner[hits[0]]]:
+                most = self._consistent(item, at[hits], place[hits], words) / self.sizes[item]
                 if most >= share:
                     out.append((self.items[item][0], float(most)))
         return sorted(out, key=lambda x: (x[0] is None, x[0]))
 
-    def _consistent(self, item: int, hits: list[tuple[int, int]], words: list[str], slots: np.ndarray) -> int:
-        """Most windows of an item found in one passage whose placeholders fit together."""
-        _, own, _, _ = self.items[item]
-        best, start, last = 0, None, -1
-        taken: set[int] = set()
-        there: dict[str, str] = {}
-        back: dict[str, str] = {}
-        for at, place in hits:
-            if start is None or place < last or at - start > 2 * len(own):
-                start, taken, there, back = at, set(), {}, {}
-            last = place
-            pairs = [(own[place + k].strip(EDGES), words[at + k].strip(EDGES))
-                     for k in range(WINDOW) if slots[at + k]]
-            if all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
-                there.update(pairs)
-                back.update((b, a) for a, b in pairs)
-                taken.add(place)
-                best = max(best, len(taken))
+    def _consistent(self, item: int, at: np.ndarray, place: np.ndarray, words: list[str]) -> int:
+        """Most windows of an item found in one passage whose placeholders fit together.
+
+        A copy keeps the distance between places in the text and in the item, but for
+        words put in or left out. So each distance is tried, the most frequent first,
+        and windows at other distances, up to the item's length, fill the gaps.
+        """
+        _, own, _, slots = self.items[item]
+        order = np.argsort(at - place, kind="stable")
+        at, place = at[order], place[order]
+        shifts, counts = np.unique(at - place, return_counts=True)
+        low, high = (np.searchsorted(at - place, shifts + d, side) for d, side in ((-len(own), "left"), (len(own), "right")))
+        best = 0
+        for i in np.argsort(-counts, kind="stable"):
+            near = slice(low[i], high[i])
+            if best == self.sizes[item]:
+                break
+            if len(np.unique(place[near])) <= best:
+                continue
+            taken: set[int] = set()
+            there: dict[str, str] = {}
+            back: dict[str, str] = {}
+            first = np.lexsort((at[near], abs(at[near] - place[near] - shifts[i])))
+            for x, y in zip(at[near][first].tolist(), place[near][first].tolist(), strict=True):
+                if y in taken:
+                    continue
+                pairs = [(own[y + k].strip(EDGES), words[x + k].strip(EDGES)) for k in range(WINDOW) if slots[y + k]]
+                if all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
+                    there.update(pairs)
+                    back.update((b, a) for a, b in pairs)
+                    taken.add(y)
+            best = max(best, len(taken))
         return best
 
 

@@ -35,6 +35,16 @@ def test_slots_must_fit_together():
     assert not index.leaks("take 1 of 2 red apples then 3 of 4 green ones then 5 of 6 blue ones then rest")
 
 
+def test_finds_items_with_repeated_phrases():
+    apples = ("On Monday two friends pick fruit. How many apples does Tom have? They rest under a tall tree. "
+              "How many apples does Ann have? Then both go home.")
+    numbers = "Sort these numbers: 4, 8, 15, 16, 23, 42, 7, 9, 31 and 5 into ascending order"
+    index = Index([(1, apples), (2, numbers)])
+    assert index.leaks("Before it. " + apples + " after it") == [(1, 1.0)]
+    assert index.leaks(apples.replace("Tom", "Ben").replace("tall tree", "very tall tree")) != []
+    assert index.leaks("Before it. " + numbers + " after it") == [(2, 1.0)]
+
+
 def test_blocks_give_the_same_result(spark):
     docs = spark.createDataFrame([(1, ITEM, "x"), (2, None, "y"), (3, OTHER + ITEM, "z")], "doc_id long, text string, leaks string")
     items = spark.createDataFrame([(1, ITEM), (2, OTHER), (2, OTHER), (None, None)], "item_id long, text string")
