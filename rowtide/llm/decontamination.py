@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ UNITS = {"mm", "cm", "m", "km", "g", "kg", "mg", "t", "s", "ms", "min", "h", "ho
          "weeks", "months", "years", "l", "ml", "meters", "metres", "miles", "feet", "inches", "pounds", "dollars",
          "euros", "cents", "percent", "%", "km/h", "mph", "degrees"}
 EDGES = string.punctuation.replace("%", "").replace("$", "") + "«»„“”‘’…–—¿¡"
+WIDE_EDGES = [c.encode() for c in EDGES if not c.isascii()]
 SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 NUM, UNIT, NAME = (np.uint64(xxhash.xxh64_intdigest(s)) for s in ("<number>", "<unit>", "<name>"))
 #: Words whose codes a worker remembers before it starts afresh.
@@ -94,7 +96,16 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
 
 def plain_words(text: str) -> list[bytes]:
     """Words of a text without regard to case and punctuation."""
-    return text.casefold().encode().translate(SPACED).split()
+    raw = text.casefold().encode()
+    if not raw.isascii():
+        for mark in WIDE_EDGES:
+            raw = raw.replace(mark, b" ")
+    return raw.translate(SPACED).split()
+
+
+def least_windows(size: int, share: float) -> int:
+    """The smallest whole number that is at least ``share`` of ``size``, with ``share`` as it is written."""
+    return math.ceil(Fraction(str(share)) * size)
 
 
 class Index:
@@ -106,10 +117,10 @@ class Index:
     """
 
     def __init__(self, items: list[tuple[int, str]], share: float = SHARE) -> None:
-        self.share = share
         self.items = [(item_id, *template(text or "")) for item_id, text in items]
         hashes = [window_hashes(codes) for _, _, codes, _ in self.items]
         self.sizes = [len(h) for h in hashes]
+        self.needed = [least_windows(n, share) for n in self.sizes]
         flat = np.concatenate([np.array([], np.uint64), *hashes])
         order = np.argsort(flat, kind="stable")
         self.hashes = flat[order]
@@ -120,19 +131,18 @@ class Index:
         self.seen[self.hashes >> self.shift] = True
 
         self.anchors: set[bytes] | None = set()
-        for (_, words, _, slots), size in zip(self.items, self.sizes, strict=True):
+        for (_, words, _, slots), size, needed in zip(self.items, self.sizes, self.needed, strict=True):
             plain = [max((max(plain_words(w), key=len, default=b"") for w, slot in
                           zip(words[i:i + WINDOW], slots[i:i + WINDOW], strict=True) if not slot), key=len, default=b"")
                      for i in range(size)]
-            longest = sorted(filter(None, plain), key=len, reverse=True)[:int(size * (1 - share)) + 1]
-            if size and len(longest) <= size * (1 - share):
+            longest = sorted(filter(None, plain), key=len, reverse=True)[:size - needed + 1]
+            if size and len(longest) <= size - needed:
                 self.anchors = None
                 break
             self.anchors.update(longest)
 
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
         """``(item_id, share of its windows found)`` for the items that a text contains."""
-        share = self.share
         if self.anchors is not None and self.anchors.isdisjoint(plain_words(text or "")):
             return []
         words, codes, _ = template(text or "")
@@ -145,10 +155,10 @@ class Index:
         order = np.argsort(owner, kind="stable")
         out = []
         for hits in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-            if len(hits) and len(hits) >= share * self.sizes[item := owner[hits[0]]]:
-                most = self._consistent(item, at[hits], place[hits], words) / self.sizes[item]
-                if most >= share:
-                    out.append((self.items[item][0], float(most)))
+            if len(hits) and len(hits) >= self.needed[item := owner[hits[0]]]:
+                most = self._consistent(item, at[hits], place[hits], words)
+                if most >= self.needed[item]:
+                    out.append((self.items[item][0], most / self.sizes[item]))
         return sorted(out, key=lambda x: (x[0] is None, x[0]))
 
     def _consistent(self, item: int, at: np.ndarray, place: np.ndarray, words: list[str]) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from rowtide.llm.decontamination import Index, find_leaks
 
 ITEM = ("A train leaves the old station with 12 wagons and travels 300 km to the coast. "
@@ -45,6 +47,21 @@ def test_finds_items_with_repeated_phrases():
     assert index.leaks("Before it. " + numbers + " after it") == [(2, 1.0)]
 
 
+def test_skipping_texts_without_anchors_changes_nothing():
+    rng = random.Random(5)
+    for size in range(9, 60):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randrange(3, 8))) for _ in range(size)]
+        words[size // 2] = "extraordinarily"
+        quoted = [f"\u201c{w}\u201d" for w in words]
+        item = " ".join(words)
+        index, whole = Index([(1, item)]), Index([(1, item)])
+        whole.anchors = None
+        assert index.anchors
+        for text in (item.replace("extraordinarily", "other"), " ".join(quoted), " ".join(words[size // 5:])):
+            assert index.leaks(text) == whole.leaks(text)
+        assert index.leaks(" ".join(quoted)) == [(1, 1.0)]
+
+
 def test_blocks_give_the_same_result(spark):
     docs = spark.createDataFrame([(1, ITEM, "x"), (2, None, "y"), (3, OTHER + ITEM, "z")], "doc_id long, text string, leaks string")
     items = spark.createDataFrame([(1, ITEM), (2, OTHER), (2, OTHER), (None, None)], "item_id long, text string")
