@@ -1,7 +1,8 @@
 """Documents that contain benchmark items, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units after numbers and names become
-typed placeholders, other words are lower-cased. An item leaks into a document
+typed placeholders, other words lose their case. Since names are known by their
+capital only, a second template keeps them as words, for copies in another case. An item leaks into a document
 if enough of the item's template windows occur there and the placeholders fit:
 one value of the item always stands for the same value of the document.
 """
@@ -54,7 +55,7 @@ class Vocabulary(dict):
             flags |= IS_UNIT
         elif word[:1].isupper() and not (len(word) > 1 and word.isupper()):
             flags |= IS_NAME
-        self.codes.append(xxhash.xxh64_intdigest(word.lower()))
+        self.codes.append(xxhash.xxh64_intdigest(word.casefold()))
         self.flags.append(flags)
         self[raw] = at = len(self.codes) - 1
         return at
@@ -63,8 +64,8 @@ class Vocabulary(dict):
 _vocabulary = Vocabulary()
 
 
-def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words of a text, their template codes, and which of them are placeholders."""
+def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a text, their template codes with and without placeholders for names, and which are placeholders."""
     global _vocabulary
     if len(_vocabulary) > REMEMBERED:
         _vocabulary = Vocabulary()
@@ -76,13 +77,13 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     if not kept.all():
         words, flags, codes = [w for w, k in zip(words, kept, strict=True) if k], flags[kept], codes[kept]
     if not len(flags):
-        return words, codes, kept[:0]
+        return words, codes, codes, kept[:0]
     before = np.r_[np.uint8(ENDS), flags[:-1]]
     number = (flags & IS_NUMBER) > 0
     unit = ((flags & IS_UNIT) > 0) & ((before & IS_NUMBER) > 0)
     name = ((flags & IS_NAME) > 0) & ((before & ENDS) == 0)
-    codes = np.where(number, NUM, np.where(unit, UNIT, np.where(name, NAME, codes)))
-    return words, codes, number | unit | name
+    named = np.where(number, NUM, np.where(unit, UNIT, codes))
+    return words, np.where(name & ~number & ~unit, NAME, named), named, number | unit | name
 
 
 def window_hashes(codes: np.ndarray) -> np.ndarray:
@@ -94,6 +95,13 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def template_windows(codes: np.ndarray, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the windows of both templates; windows without names are listed once."""
+    first, second = window_hashes(codes), window_hashes(named)
+    other = np.flatnonzero(first != second)
+    return np.r_[first, second[other]], np.r_[np.arange(len(first)), other]
+
+
 def plain_words(text: str) -> list[bytes]:
     """Words of a text without regard to case and punctuation."""
     raw = text.casefold().encode()
@@ -118,20 +126,20 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]], share: float = SHARE) -> None:
         self.items = [(item_id, *template(text or "")) for item_id, text in items]
-        hashes = [window_hashes(codes) for _, _, codes, _ in self.items]
-        self.sizes = [len(h) for h in hashes]
+        found = [template_windows(codes, named) for _, _, codes, named, _ in self.items]
+        self.sizes = [max(len(codes) - WINDOW + 1, 0) for _, _, codes, _, _ in self.items]
         self.needed = [least_windows(n, share) for n in self.sizes]
-        flat = np.concatenate([np.array([], np.uint64), *hashes])
+        flat = np.concatenate([np.array([], np.uint64), *[h for h, _ in found]])
         order = np.argsort(flat, kind="stable")
         self.hashes = flat[order]
-        self.owner = np.repeat(np.arange(len(hashes)), self.sizes)[order]
-        self.place = np.concatenate([np.array([], int), *map(np.arange, self.sizes)])[order].astype(int)
+        self.owner = np.repeat(np.arange(len(found)), [len(h) for h, _ in found])[order]
+        self.place = np.concatenate([np.array([], int), *[p for _, p in found]])[order].astype(int)
         self.shift = np.uint64(44)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.hashes >> self.shift] = True
 
         self.anchors: set[bytes] | None = set()
-        for (_, words, _, slots), size, needed in zip(self.items, self.sizes, self.needed, strict=True):
+        for (_, words, _, _, slots), size, needed in zip(self.items, self.sizes, self.needed, strict=True):
             plain = [max((max(plain_words(w), key=len, default=b"") for w, slot in
                           zip(words[i:i + WINDOW], slots[i:i + WINDOW], strict=True) if not slot), key=len, default=b"")
                      for i in range(size)]
@@ -145,13 +153,13 @@ class Index:
         """``(item_id, share of its windows found)`` for the items that a text contains."""
         if self.anchors is not None and self.anchors.isdisjoint(plain_words(text or "")):
             return []
-        words, codes, _ = template(text or "")
-        hashes = window_hashes(codes)
+        words, codes, named, _ = template(text or "")
+        hashes, places = template_windows(codes, named)
         maybe = np.flatnonzero(self.seen[hashes >> self.shift])
         low, high = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
         maybe, low, times = maybe[low < high], low[low < high], (high - low)[low < high]
         k = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at, owner, place = np.repeat(maybe, times), self.owner[k], self.place[k]
+        at, owner, place = np.repeat(places[maybe], times), self.owner[k], self.place[k]
         order = np.argsort(owner, kind="stable")
         out = []
         for hits in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
@@ -168,7 +176,7 @@ class Index:
         words put in or left out. So each distance is tried, the most frequent first,
         and windows at other distances, up to the item's length, fill the gaps.
         """
-        _, own, _, slots = self.items[item]
+        _, own, _, _, slots = self.items[item]
         order = np.argsort(at - place, kind="stable")
         at, place = at[order], place[order]
         shifts, counts = np.unique(at - place, return_counts=True)
@@ -187,7 +195,8 @@ class Index:
             for x, y in zip(at[near][first].tolist(), place[near][first].tolist(), strict=True):
                 if y in taken:
                     continue
-                pairs = [(own[y + k].strip(EDGES), words[x + k].strip(EDGES)) for k in range(WINDOW) if slots[y + k]]
+                pairs = [(own[y + k].strip(EDGES).casefold(), words[x + k].strip(EDGES).casefold())
+                         for k in range(WINDOW) if slots[y + k]]
                 if all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs):
                     there.update(pairs)
                     back.update((b, a) for a, b in pairs)

@@ -20,7 +20,7 @@ def test_finds_verbatim_and_changed_parameters():
     assert leaks(filler + ITEM + filler) == [1]
     changed = ITEM.replace("12", "17").replace("300 km", "45 miles").replace("40", "6").replace("Anna", "Boris")
     assert leaks(filler + changed) == [1]
-    assert leaks(ITEM.upper()) in ([1], [])
+    assert leaks(ITEM.upper()) == leaks(ITEM.lower()) == leaks(ITEM.title()) == [1]
     assert leaks(ITEM + OTHER) == [1, 2]
 
 
