@@ -24,14 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+    """One row of each near-duplicate group: the one with the smallest id, if any row has one.
 
-    Of rows that share that id, one stays; a group without any id keeps one row.
+    Each row counts by itself, so different texts stay although they lack an id or share one.
     """
-    groups = simhash.near_duplicates(docs, width=3, radius=3)
-    first = groups.where("component_id is null or doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(COLUMNS)
+    rows = stage(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = simhash.near_duplicates(rows.withColumn("key", key), doc_id="key", width=3, radius=3)
+    first = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
