@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import (
-    credentials, decontamination, fingerprints, lm_scoring, packing, sharding, simhash, toxicity, url_rules, warc)
+    credentials, decontamination, fingerprints, lm_scoring, packing, pieces, sharding, simhash, toxicity, url_rules, warc)
 from rowtide.session import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
@@ -98,3 +99,12 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_rows(rows, shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    model = tokenizer_path(PIECE_MODEL)
+    rows = pieces.decode(pieces.encode(read_table(spark, folder, "documents"), model), model)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
