@@ -70,6 +70,20 @@ class Known(dict):
         return ids
 
 
+class Fitting(dict):
+    """Whether one piece may follow another, by both ids in one number; tested when first asked for."""
+
+    def __init__(self, test: Callable[[int, int], bool]) -> None:
+        super().__init__()
+        self.test = test
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= PAIRS:
+            self.clear()
+        self[pair] = fits = self.test(pair >> 15, pair & 0x7FFF)
+        return fits
+
+
 class Pieces:
     """The pieces of one model: which ones a text is made of, and the text they make."""
 
@@ -91,6 +105,8 @@ class Pieces:
         self.names = [p.piece for p in model.pieces]
         self.scores = {p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL}
         self.ids = {p: i for i, p in enumerate(self.names) if p in self.scores}
+        if len(self.names) > 1 << 15:
+            raise ValueError("models of more than 32,768 pieces cannot be used")
         if any(SPACE in p.lstrip(SPACE) or MARK.search(p) for p in self.ids):
             raise ValueError("pieces that go on beyond a word's end cannot be used")
         self.end = next(i for i, p in enumerate(self.names) if p == trainer.eos_piece)
@@ -100,11 +116,12 @@ class Pieces:
                       else bytes([int(p.piece[3:5], 16)]) if p.type == kinds.BYTE
                       else trainer.unk_surface.encode() if p.type == kinds.UNKNOWN else b""
                       for p in model.pieces]
-        self.matches = ahocorasick.Automaton()
+        self.matches = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, i in self.ids.items():
-            self.matches.add_word(piece, (len(piece), i))
+            self.matches.add_word(piece, i)
         self.matches.make_automaton()
-        self.fitting: dict[int, bool] = {}
+        self.sizes = [len(p) for p in self.names]
+        self.fitting = Fitting(self.fit)
         self.known = Known(self.ids_of)
         self.halves: dict[str, tuple[str, str]] = {}
 
@@ -148,31 +165,22 @@ class Pieces:
 
     def ids_of(self, word: str) -> list[int]:
         """The ids of a word, in time that grows with its length only."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        fitting = self.fitting
-        for end, found in self.matches.iter(word):
-            end += 1
-            if last[end] is None:
-                before = last[end - found[0]]
-                if before is not None:  # else the word begins here, or follows an unknown character
-                    pair = before[1] << 32 | found[1]
-                    fits = fitting.get(pair)
-                    if fits is None:
-                        if len(fitting) >= PAIRS:
-                            fitting.clear()
-                        fits = fitting[pair] = self.fit(before[1], found[1])
-                    if not fits:
-                        continue
-                last[end] = found
-        ids, at = [], len(word)
-        while at:
-            found = last[at]
-            if found is None:
-                ids += [self.first_byte + b for b in reversed(word[at - 1].encode())]
-                at -= 1
+        last = [0] * (len(word) + 1)  # by place; 0 for an unknown character, and before the word at -1
+        sizes, fitting = self.sizes, self.fitting
+        for end, piece in self.matches.iter(word):
+            if not last[end]:
+                before = last[end - sizes[piece]]
+                if not before or fitting[before << 15 | piece]:
+                    last[end] = piece
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            piece = last[at]
+            if piece:
+                ids.append(piece)
+                at -= sizes[piece]
             else:
-                ids.append(found[1])
-                at -= found[0]
+                ids += [self.first_byte + b for b in reversed(word[at].encode())]
+                at -= 1
         ids.reverse()
         return ids
 
