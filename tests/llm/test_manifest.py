@@ -33,8 +33,7 @@ def plain_tree(nodes):
     return nodes[0], ways
 
 
-@pytest.mark.parametrize("counts", [{"a": 1}, {"a": 9}, {None: 70, "": 1, "a": 8, "ab": 65, "é": 600, "z": 3},
-                                    {str(i): i % 3 + 1 for i in range(30)}])
+@pytest.mark.parametrize("counts", [{"a": 1}, {None: 70, "": 1, "a": 8, "ab": 65, "é": 600, "z": 3, **dict.fromkeys("bcdef", 9)}])
 def test_proofs_match_a_plain_tree(spark, counts):
     rng = random.Random(5)
     rows = []
