@@ -5,7 +5,7 @@ These report problems and never block or rewrite data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames, serde
@@ -171,38 +171,62 @@ def check_primary_key(df: DataFrame, keys: list[str], scope: list[str]) -> DataF
                            "rows", (F.col("rows") - F.col("_distinct")).alias("identical")))
 
 
-def check_foreign_keys(child: DataFrame, parent: DataFrame, fk: str, pk: str,
-                       scope: list[str]) -> DataFrame:
-    """Child rows whose non-null ``fk`` matches no parent ``pk`` in the same scope.
+def missing_parents(child: DataFrame, parent: DataFrame, fk: str, pk: str,
+                    scope: list[str]) -> DataFrame:
+    """``scope, fk``: the non-null foreign keys of ``child`` that match no ``pk`` in their scope.
 
-    A left anti join: shuffled by key for large parents, broadcast by the
-    planner when the parent side measures small.
+    Each key is looked up once, however many rows hold it.
     """
-    parents = parent.select(*scope, F.col(pk).alias(fk)).distinct()
-    return child.where(F.col(fk).isNotNull()).join(parents, [*scope, fk], "left_anti")
+    asked = child.where(F.col(fk).isNotNull()).select(*scope, fk).distinct()
+    return asked.join(parent.select(*scope, F.col(pk).alias(fk)), [*scope, fk], "left_anti")
 
 
-def check_columns(df: DataFrame, rules: list[tuple[str, str, object]],
-                  keys: list[str]) -> DataFrame:
-    """One row per row and broken rule, with the offending value as text.
+def check_foreign_keys(child: DataFrame, parent: DataFrame, fk: str, pk: str,
+                       scope: list[str]) -> DataFrame:
+    """Child rows whose non-null ``fk`` matches no parent ``pk`` in the same scope."""
+    return child.join(missing_parents(child, parent, fk, pk, scope), [*scope, fk], "left_semi")
+
+
+def broken_rules(df: DataFrame, rules: list[tuple[str, str, object]]) -> Column:
+    """The rules that a row breaks, as an array of ``rule, column_name, value``.
 
     ``rules`` holds ``(column, rule, limit)``: ``not_null``, ``too_long``
-    (more than ``limit`` characters) or ``out_of_range`` (absolute value above
-    ``limit`` once rounded to 2 places). All checks of a row are gathered in
-    one array and unrolled with ``inline``; nothing is shuffled.
+    (more than ``limit`` characters), ``out_of_range`` (absolute value above
+    ``limit`` once rounded to 2 places) or ``not_a_time`` (text that is no
+    ISO-8601 time).
     """
     checks = []
     for column, rule, limit in rules:
-        c = F.col(column)
+        c = df[column]
         if rule == "not_null":
             broken = c.isNull()
         elif rule == "too_long":
             broken = F.char_length(c) > F.lit(limit)
         elif rule == "out_of_range":
             broken = F.abs(F.round(c.cast("double"), 2)) > F.lit(float(limit))
+        elif rule == "not_a_time":
+            broken = c.isNotNull() & iso_time(c).isNull()
         else:
             raise ValueError(f"unknown rule {rule!r}")
         checks.append(F.when(F.coalesce(broken, F.lit(False)),
                              F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
                                       c.cast("string").alias("value"))))
-    return df.select(*keys, F.inline(F.array_compact(F.array(*checks))))
+    return F.array_compact(F.array(*checks))
+
+
+ISO_TIME = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
+
+
+def iso_time(text: Column) -> Column:
+    """The timestamp that an ISO-8601 text names, in the session's time zone if it has none; else null."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+
+
+def check_columns(df: DataFrame, rules: list[tuple[str, str, object]],
+                  keys: list[str]) -> DataFrame:
+    """One row per row and broken rule (see :func:`broken_rules`), with the offending value as text.
+
+    All checks of a row are gathered in one array and unrolled with ``inline``;
+    nothing is shuffled.
+    """
+    return df.select(*keys, F.inline(broken_rules(df, rules)))

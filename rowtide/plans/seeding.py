@@ -126,6 +126,10 @@ def order_products(spark: SparkSession, folder: str, n: int = 1000, seed: int =
         .select("server", "id", "product_id")
 
 
+class EmptyParent(ValueError):
+    """Orders cannot be generated, as a table that they refer to has no rows."""
+
+
 def _next_id(spark: SparkSession, target, tbl: str) -> int:
     top = tb.read_table(spark, target, tbl, ["id"]).agg(F.max("id")).first()[0]
     return (top or 0) + 1
@@ -139,7 +143,7 @@ def seed_source_tables(spark: SparkSession, target, n: int = 10, seed: int = 0,
     product ids from the parent tables as they stand after this run's parent
     rows, so every reference exists. All rows are generated before the first
     append. A table that cannot be read or written gets a warning and no rows;
-    the others are filled all the same.
+    the others are filled all the same. An empty parent table is an error.
     """
     report = tb.ensure_tables(spark, target, {t: tb.SHOP_SPECS[t] for t in TABLES})
     failed = {r["tbl"]: r["error"] for r in report.collect() if r["status"] == "failed"}
@@ -152,7 +156,7 @@ def seed_source_tables(spark: SparkSession, target, n: int = 10, seed: int = 0,
             if parent in staged:
                 current = current.unionByName(staged[parent].select("id"))
             if current.limit(1).count() == 0:
-                raise ValueError(f"parent table {parent!r} is empty")
+                raise EmptyParent(f"parent table {parent!r} is empty")
             orders = assign_foreign_keys(orders, current, fk, "id", seed)
         return orders.select(*tb.spark_schema(tb.SHOP_SPECS["orders"]).fieldNames())
 
@@ -162,6 +166,8 @@ def seed_source_tables(spark: SparkSession, target, n: int = 10, seed: int = 0,
                 rows = orders_with_parents() if tbl == "orders" else generate_rows(
                     spark, tbl, n, seed, _next_id(spark, target, tbl), clock)
                 staged[tbl] = cut_lineage(rows)
+            except EmptyParent:
+                raise
             except Exception as exc:  # reported below, so that the other tables still get rows
                 failed[tbl] = str(exc)
     for tbl in list(staged):

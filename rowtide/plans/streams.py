@@ -18,9 +18,9 @@ from rowtide.functions import serde
 
 from rowtide.operators import changes as ch
 from rowtide.plans.inputs import registry
-from rowtide.session import job_root, use_utc
+from rowtide.session import job_root, read_table, use_utc
 from rowtide.sources import topics as src
-from rowtide.streaming import analytics, changelog, sinks
+from rowtide.streaming import analytics, changelog, compaction, sales, sinks
 
 REPLICA_KEYS = ["server", "id"]
 
@@ -75,6 +75,14 @@ def resume_changelog(spark: SparkSession, source, reg: DataFrame, job: str) -> D
     return sinks.read_committed(spark, output)
 
 
+def compact_changelog(spark: SparkSession, job: str) -> str:
+    """Merge the small files of the change log of ``job``; return the folder of merged files."""
+    root = job_root(spark, job, False)
+    merged = os.path.join(root, "merged")
+    compaction.compact(spark, os.path.join(root, "output"), merged)
+    return merged
+
+
 def ingest_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Customers topics streamed into an append-only Parquet change log, read back."""
     use_utc(spark)
@@ -96,11 +104,6 @@ def write_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_changelog(spark, folder)
 
 
-def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """A change-log folder read back with the schemas of all its files merged."""
-    return ingest_changelog(spark, folder)
-
-
 def ingest_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers changes decoded by their own schema; dead letters written beside them."""
     use_utc(spark)
@@ -122,17 +125,26 @@ def ingest_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_batches(spark, log)
 
 
-def _replicate(spark: SparkSession, folder: str, suffix: str, job: str) -> DataFrame:
-    use_utc(spark)
-    root = job_root(spark, job, True)
-    stream = changelog.topic_stream(spark, src.table_source(folder), suffix)
-    changes = ch.changes(stream, registry(spark, folder), suffix)
-    query = sinks.upsert_replica(changes, os.path.join(root, "replica"),
+def run_replica(spark: SparkSession, source, reg: DataFrame, suffix: str, job: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge all changes that ``source`` has by now into the replica of ``job`` and read it.
+
+    With the same ``job`` name a second run resumes from the checkpoint.
+    """
+    root = job_root(spark, job, False)
+    stream = changelog.topic_stream(spark, source, suffix, max_files_per_trigger=max_files_per_trigger)
+    query = sinks.upsert_replica(ch.changes(stream, reg, suffix), os.path.join(root, "replica"),
                                  os.path.join(root, "checkpoint"), REPLICA_KEYS)
     sinks.drain(query)
     return sinks.read_replica(spark, os.path.join(root, "replica"), REPLICA_KEYS)
 
 
+def _replicate(spark: SparkSession, folder: str, suffix: str, job: str) -> DataFrame:
+    use_utc(spark)
+    return run_replica(spark, src.table_source(folder), registry(spark, folder), suffix,
+                       os.path.basename(job_root(spark, job)))
+
+
 def replicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A current copy of every captured customers table, kept from the change stream."""
     return _replicate(spark, folder, ch.CUSTOMERS, "replica-customers")
@@ -143,6 +155,26 @@ def replicate_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _replicate(spark, folder, ch.ORDERS, "replica-orders")
 
 
+def run_product_sales(spark: SparkSession, source, reg: DataFrame, job: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take all orders that ``source`` has by now into the totals of ``job`` and read them."""
+    output, checkpoint = _paths(spark, job, False)
+    stream = changelog.topic_stream(spark, source, ch.ORDERS, max_files_per_trigger=max_files_per_trigger)
+    sinks.drain(sales.keep_totals(ch.changes(stream, reg, ch.ORDERS), output, checkpoint))
+    return sales.read_totals(spark, output)
+
+
+def live_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders and their revenue per product and server, kept from the order stream."""
+    use_utc(spark)
+    job = os.path.basename(job_root(spark, "product-sales"))
+    totals = run_product_sales(spark, src.table_source(folder), registry(spark, folder), job)
+    names = read_table(spark, folder, "shop_products").select(
+        "server", F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return totals.join(names, ["server", "product_id"], "left").select(
+        "server", "product_id", "product_name", "orders", "revenue")
+
+
 def split_topics_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of all topics routed into one folder per source table, read back as one."""
     use_utc(spark)

@@ -50,3 +50,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``, which may lie in any store."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished tables in ``path``, those with Spark's success mark; none if it is missing."""
+    files, where = file_system(spark, path)
+    if not files.exists(where):
+        return []
+    return [s.getPath().getName() for s in files.listStatus(where)
+            if s.isDirectory() and files.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    files, where = file_system(spark, path)
+    files.delete(where, True)

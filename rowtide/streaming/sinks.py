@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.session import subfolders
+
 BATCH = "batch_id"
 FOLDS = "folds"
 #: Micro-batches between two complete base tables of a replica.
@@ -105,6 +107,12 @@ def read_committed(spark: SparkSession, path: str, merge_schema: bool = True) ->
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def newest_batch(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The highest id of a completely written ``path/batch_id=N``, before ``below`` if given."""
+    done = [int(n.partition("=")[2]) for n in subfolders(spark, path) if n.startswith(f"{BATCH}=")]
+    return max((b for b in done if below is None or b < below), default=None)
+
+
 def write_updates(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                   name: str | None = None) -> StreamingQuery:
     """Keep each micro-batch's updated aggregate rows in ``path/batch_id=N``."""
