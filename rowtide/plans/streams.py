@@ -205,6 +205,15 @@ def change_activity(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("window_start", "window_end", "topic", "op", "changes")
 
 
+def decode_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable messages per hour, topic and schema id, counted as they arrive."""
+    use_utc(spark)
+    output, checkpoint = _paths(spark, "decode-errors", True)
+    decoded = ch.decode_changes(changelog.topic_stream(spark, src.table_source(folder)), registry(spark, folder), None)
+    sinks.drain(sinks.write_updates(analytics.error_trend(decoded), output, checkpoint))
+    return sinks.read_updates(spark, output, ["hour", "topic", "schema_id"]).where("errors > 0")
+
+
 def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change once, with its first delivery and how many times it was delivered."""
     out = _stateful(spark, folder, None, "dedupe", analytics.delivery_counts,

@@ -113,8 +113,7 @@ def write_table(df: DataFrame, target, table: str, batch_size: int = 1000) -> in
     """Append ``df`` to ``table`` in batches of ``batch_size`` rows; return rows written.
 
     JDBC inserts go out as ``batch_size``-row batches from every partition in
-    parallel; a folder table gets files of at most ``batch_size`` rows. The
-    row count is observed while writing, so the input is read once.
+    parallel; a folder table gets one file per partition. The row count is observed while writing, so the input is read once.
     """
     seen = Observation("rows_written")
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -122,8 +121,7 @@ def write_table(df: DataFrame, target, table: str, batch_size: int = 1000) -> in
         (counted.write.mode("append").option("batchsize", batch_size)
                 .jdbc(target["url"], table, properties=_props(target)))
     else:
-        (counted.write.mode("append").option("maxRecordsPerFile", batch_size)
-                .parquet(os.path.join(target, table)))
+        counted.write.mode("append").parquet(os.path.join(target, table))
     return int(seen.get["rows"])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.operators.numbering import number_rows
+from rowtide.operators.numbering import number_sorted
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),
@@ -80,15 +80,27 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def offset_options(partitions: dict[str, int], start: int | None, end: int | None) -> dict[str, str]:
+    """Kafka's options for offsets ``start <= offset < end`` in each of a topic's partitions.
+
+    ``partitions`` has every topic's number of partitions, as Kafka wants each one named.
+    """
+    bounds = {"startingOffsets": start, "endingOffsets": end}
+    return {name: json.dumps({t: dict.fromkeys(map(str, range(n)), at) for t, n in partitions.items()})
+            for name, at in bounds.items() if at is not None}
+
+
 def read_topic(spark: SparkSession, source, topics: list[str], start: int | None = None,
-               end: int | None = None) -> DataFrame:
+               end: int | None = None, partitions: dict[str, int] | None = None) -> DataFrame:
     """Replay ``topics`` as a table: offsets ``start <= offset < end`` of every partition.
 
     Defaults are the earliest and latest offsets. On Parquet the bounds become
-    pushed-down filters.
+    pushed-down filters. On Kafka only these offsets are read if ``partitions``
+    has every topic's number of partitions; else the rest is dropped after reading.
     """
     if _is_kafka(source):
         reader = spark.read.format("kafka").options(**source).option("subscribe", ",".join(topics))
+        reader = reader.options(**offset_options(partitions or {}, start, end)) if partitions else reader
         df = reader.load().select(*COLUMNS)
         if start is not None:
             df = df.where(F.col("offset") >= F.lit(start))
@@ -128,8 +140,7 @@ def publish_changes(messages: DataFrame, target: str | dict, partitions: int = 4
     """Write ``topic, key, value`` messages to their topics; return the number written.
 
     The partition is a hash of the key, and offsets continue each partition's
-    log in ``order`` (which must be total and start with a numeric column), so
-    a key's messages keep their order. On Kafka the broker assigns offsets.
+    log in ``order`` (which must be total), so a key's messages keep their order. On Kafka the broker assigns offsets.
     """
     if _is_kafka(target):
         (messages.select("topic", "key", "value").write.format("kafka")
@@ -139,8 +150,7 @@ def publish_changes(messages: DataFrame, target: str | dict, partitions: int = 4
     spark = messages.sparkSession
     staged = messages.withColumn("partition", partition_for(F.col("key"), partitions))
     existing = _existing_ends(spark, target)
-    numbered = number_rows(staged, order, order[0], "_n", start=0,
-                           groups=["topic", "partition"])
+    numbered = number_sorted(staged, ["topic", "partition"], order, "_n")
     if existing is not None:
         numbered = numbered.join(existing, ["topic", "partition"], "left")
         base = F.coalesce(F.col("_end"), F.lit(0))
@@ -166,25 +176,3 @@ def _existing_ends(spark: SparkSession, target: str) -> DataFrame | None:
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """Messages of a topic folder written by :func:`publish_changes`."""
     return spark.read.parquet(target)
-
-
-def tail_stream(df: DataFrame, name: str | None = None, sink: str = "console",
-                n: int = 20, checkpoint: str | None = None, trigger_once: bool = False):
-    """Show decoded records as they arrive: ``console`` prints ``n`` rows per batch,
-    ``memory`` keeps them in an in-memory table called ``name`` for inspection."""
-    writer = df.writeStream.format(sink).outputMode("append")
-    if sink == "console":
-        writer = writer.option("numRows", n).option("truncate", "false")
-    if name:
-        writer = writer.queryName(name)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def offsets_json(ranges: dict[str, dict[int, int]]) -> str:
-    """``{"topic": {"partition": offset}}`` as Kafka's starting/ending offsets option."""
-    return json.dumps({t: {str(p): o for p, o in parts.items()} for t, parts in ranges.items()})
-

@@ -19,13 +19,14 @@ next to its checkpoint.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.session import subfolders
+from rowtide.session import remove_own, subfolders
 
 BATCH = "batch_id"
 FOLDS = "folds"
@@ -143,24 +144,27 @@ def merge_last(rows: DataFrame, keys: list[str], image: str = "after") -> DataFr
         F.col(f"_l.{image}").alias(image))
 
 
-def last_fold(spark: SparkSession, path: str, below: int | None = None) -> int:
-    """The newest batch folded into a complete base table (before ``below``); -1 if none."""
+def last_fold(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, str | None]:
+    """The newest batch folded into a complete base table (before ``below``) and its folder.
+
+    ``(-1, None)`` if there is none.
+    """
     try:
-        folds = spark.read.parquet(os.path.join(path, FOLDS))
+        folds = spark.read.schema(f"{BATCH} long, base string").parquet(os.path.join(path, FOLDS))
     except AnalysisException:
-        return -1
-    newest = folds.where(F.lit(below is None) | (F.col(BATCH) < F.lit(below or 0))).agg(F.max(BATCH))
+        return -1, None
+    newest = folds.where(F.lit(below is None) | (F.col(BATCH) < F.lit(below or 0))).agg(F.max(F.struct(BATCH, "base")))
     found = newest.first()[0]
-    return -1 if found is None else found
+    return (-1, None) if found is None else tuple(found)
 
 
 def replica_state(spark: SparkSession, path: str, keys: list[str], below: int | None = None) -> DataFrame:
     """Every key's last change, deletes included: the newest base and the batches after it."""
-    folded = last_fold(spark, path, below)
+    folded, base = last_fold(spark, path, below)
     rows = (spark.read.parquet(os.path.join(path, "changes")).where(F.col(BATCH) > folded)
                  .select(*keys, "seq", "op", "after"))
-    if folded >= 0:
-        rows = rows.unionByName(spark.read.parquet(os.path.join(path, "base", str(folded))))
+    if base:
+        rows = rows.unionByName(spark.read.parquet(os.path.join(path, "base", base)))
     return merge_last(rows, keys)
 
 
@@ -172,19 +176,29 @@ def upsert_replica(changes: DataFrame, path: str, checkpoint: str, keys: list[st
     A batch writes one row per key it changes, to a folder named by its id; a
     replayed batch overwrites that folder with the same rows. After every
     ``fold_every`` batches all rows so far are merged into a new base table,
-    which counts once its completion is recorded. ``fold_every`` may change
-    between restarts: it decides only how many batches a reader merges.
+    which counts once its completion is recorded; a replayed batch writes
+    another one, so that readers never miss the one they know. ``fold_every``
+    may change between restarts: it decides only how many batches a reader
+    merges. Folders that this run wrote are removed once the base before the
+    newest one holds their rows.
     """
     spark = changes.sparkSession
+    written: dict[str, int] = {}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_last(batch.select(*keys, "seq", "op", "after"), keys).write.mode("overwrite").parquet(
-            os.path.join(path, "changes", f"{BATCH}={batch_id}"))
+        folder = os.path.join(path, "changes", f"{BATCH}={batch_id}")
+        merge_last(batch.select(*keys, "seq", "op", "after"), keys).write.mode("overwrite").parquet(folder)
+        written[folder] = batch_id
         if (batch_id + 1) % fold_every == 0:
-            replica_state(spark, path, keys, below=batch_id).write.mode("overwrite").parquet(
-                os.path.join(path, "base", str(batch_id)))
-            spark.createDataFrame([(batch_id,)], f"{BATCH} long").coalesce(1).write.mode(
+            older, old_base = last_fold(spark, path, below=batch_id)
+            base = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+            replica_state(spark, path, keys, below=batch_id).write.parquet(os.path.join(path, "base", base))
+            spark.createDataFrame([(batch_id, base)], f"{BATCH} long, base string").coalesce(1).write.mode(
                 "append").parquet(os.path.join(path, FOLDS))
+            for covered in [f for f, b in written.items() if b <= older and f != os.path.join(path, "base", old_base or "")]:
+                remove_own(spark, covered)
+                del written[covered]
+            written[os.path.join(path, "base", base)] = batch_id
 
     writer = changes.writeStream.outputMode("append").foreachBatch(merge)
     if name:

@@ -62,3 +62,27 @@ def test_published_messages_keep_key_partition_and_order(spark, data_root):
             (r["seq"], r["kind"] == "tombstone", r["value"]))
     for key, msgs in seen.items():
         assert published[key] == [v for _, _, v in sorted(msgs, key=lambda m: m[:2])]
+
+
+def test_rows_of_one_snapshot_are_numbered_in_several_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.operators.numbering import number_sorted
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(500).selectExpr("id % 2 AS part", "7 AS seq", "500 - id AS id")
+        numbered = number_sorted(rows, ["part"], ["seq", "id"], "n")
+        ranges = numbered.select("part", F.spark_partition_id().alias("range")).distinct().groupBy("part").count()
+        assert all(r["count"] > 1 for r in ranges.collect())
+        got = sorted(tuple(r) for r in numbered.select("part", "n", "id").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [(p, n, i) for p in (0, 1) for n, i in enumerate(i for i in range(1, 501) if i % 2 == p)]
+
+
+def test_kafka_is_asked_for_the_wanted_offsets_only():
+    from rowtide.sources.topics import offset_options
+
+    assert offset_options({"a": 2, "b": 1}, 5, None) == {"startingOffsets": '{"a": {"0": 5, "1": 5}, "b": {"0": 5}}'}
+    assert set(offset_options({"a": 1}, 0, 9)) == {"startingOffsets", "endingOffsets"}

@@ -75,3 +75,12 @@ def test_one_broken_table_does_not_stop_the_others(spark):
         orders = seeding.seed_source_tables(spark, target, n=5)
     assert orders.count() == 0
     assert tb.read_table(spark, target, "products").count() == 5
+
+
+def test_orders_need_parents(spark, tmp_path):
+    import pytest
+
+    from rowtide.plans import seeding
+
+    with pytest.raises(ValueError, match="'customers' is empty"):
+        seeding.seed_source_tables(spark, str(tmp_path / "shop"), n=3, tables=("orders",))

@@ -29,6 +29,8 @@ def test_changelog_stream_matches_batch_decoding(spark, data_root):
     filled = {row: n for row, n in shown.items() if set(row) != {"None"}}
     assert sum(filled.values()) == latest > 0
     assert all(n <= want[row] for row, n in filled.items())
+    records = spark.read.parquet(os.path.join(folder, "topic_records.parquet"))
+    assert sum(shown.values()) == records.where("topic LIKE '%.shop.customers'").count()
 
 
 def test_delta_changelog_fails_clearly_without_the_format(spark, data_root):
@@ -63,8 +65,8 @@ def test_streamed_replica_equals_batch_latest_state(spark, data_root, tmp_path):
     want = replica.latest_state(ch.changes(spark.read.parquet(arrivals), reg, ch.CUSTOMERS), keys)
     cols = want.columns
     assert _rows(got, cols) == _rows(want, cols)
-    assert spark.read.parquet(str(tmp_path / "replica" / "changes")).select("batch_id").distinct().count() >= 3
-    assert sinks.last_fold(spark, str(tmp_path / "replica")) >= 1
+    left = [r[0] for r in spark.read.parquet(str(tmp_path / "replica" / "changes")).select("batch_id").distinct().collect()]
+    assert min(left) == 2 and sinks.last_fold(spark, str(tmp_path / "replica"))[0] == 3  # batches 0 and 1 are in both bases
 
 
 def test_replica_survives_a_replay_and_another_fold_setting(spark, tmp_path):
@@ -182,3 +184,20 @@ def test_order_intake_windows(spark, data_root):
         assert (got[k][1] is None) == (total is None)
         if total is not None:
             assert abs(got[k][1] - total) < 1e-6 * max(1.0, abs(total))
+
+
+def test_error_trend_counts_each_position_once(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = {(r.hour, r.topic, r.schema_id): (r.errors, r.messages) for r in streams.decode_error_trend(spark, folder).collect()}
+    seen, want = set(), {}
+    from rowtide.operators import changes as ch
+    from rowtide.plans.inputs import records, registry
+
+    for r in ch.decode_changes(records(spark, folder), registry(spark, folder), None).where("value is not null").collect():
+        if (r.topic, r.partition, r.offset) not in seen:
+            seen.add((r.topic, r.partition, r.offset))
+            key = (r.timestamp.replace(minute=0, second=0, microsecond=0), r.topic,
+                   None if r.error in ("too_short", "bad_magic") else r.schema_id)
+            errors, messages = want.get(key, (0, 0))
+            want[key] = (errors + (r.error is not None), messages + 1)
+    assert got == {k: v for k, v in want.items() if v[0]} and len(got) > 3
