@@ -78,11 +78,14 @@ def _blocks(words: DataFrame) -> DataFrame:
 
 
 def _tiled(blocks: DataFrame) -> DataFrame:
-    """Cut blocks of more than ``TILE`` words into tiles, and pair every tile with each."""
-    large = blocks.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > TILE)
-    tiles = F.coalesce(F.ceil(F.col("size") / TILE), F.lit(1)).cast("int")
+    """Cut blocks of more than ``TILE`` words into tiles, and pair every tile with each.
+
+    A word alone in its block has no partner there and is left out.
+    """
+    shared = blocks.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
+    tiles = F.ceil(F.col("size") / TILE).cast("int")
     own = F.pmod(F.xxhash64("word"), tiles).cast("int")
-    return (blocks.join(large, "block", "left").withColumn("own", own)
+    return (blocks.join(shared, "block").withColumn("own", own)
                   .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
                   .select("block", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                           "own", "base", "word", "n"))
@@ -135,7 +138,7 @@ def near_words(words: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
         sizes = np.diff(np.r_[starts, len(words)])
         group = np.repeat(np.arange(len(starts)), sizes)
-        use = np.flatnonzero(np.repeat(sizes > 1, sizes))  # a word alone in its block has no partner there
+        use = np.flatnonzero(np.repeat(sizes > 1, sizes))
         out: tuple[list, list, list] = ([], [], [])
         at = 0
         while at < len(use):
