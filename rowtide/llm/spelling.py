@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.staging import stage
 
-#: Fewest code points of a word, and fewest occurrences.
+#: Fewest code points of a word, and fewest occurrences of a word in use.
 SHORTEST, RAREST = 7, 2
 #: A word's form occurs at least this many times as often.
 TIMES = 10
@@ -30,14 +30,17 @@ COUNTED = 300_000
 TILE = 512
 #: Words gathered before their blocks are multiplied, and words in one product.
 GATHERED, PRODUCT = 50_000, 256
+#: Words below this length have squared letter counts that single precision holds exactly.
+EXACT = 2_000
 #: Runs of letters in lower-cased UTF-8: a to z and U+00C0 to U+00FF.
 LETTERS = rb"(?:[a-z]|\xc3[\x80-\xbf]){%d,}"
 
 
-def count_words(docs: DataFrame, text: str = "text", shortest: int = SHORTEST) -> DataFrame:
+def count_words(docs: DataFrame, text: str = "text", shortest: int = SHORTEST, rarest: int = 1) -> DataFrame:
     """``word, n``: runs of Latin letters in whole texts, A to Z in lower case, and how often they occur.
 
-    Only words of at least ``shortest`` code points are returned. Null texts have none.
+    Only words of at least ``shortest`` code points that occur ``rarest`` times
+    or more in all texts are returned. Null texts have none.
     """
     letters = re.compile(LETTERS % shortest)
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
@@ -58,7 +61,8 @@ def count_words(docs: DataFrame, text: str = "text", shortest: int = SHORTEST) -
                     counts.clear()
         yield rows()
 
-    return docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= rarest) if rarest > 1 else counts
 
 
 def _blocks(words: DataFrame) -> DataFrame:
@@ -107,7 +111,8 @@ def _pairs(group: np.ndarray, part: np.ndarray, own: np.ndarray, split: np.ndarr
     letters = np.frombuffer("".join(words).encode("latin-1"), np.uint8).astype(np.int64)
     letters = np.where(letters < 0xC0, letters - 97, letters - 0xC0 + 26)
     counts = np.bincount(np.repeat(np.arange(len(words)), sizes) * 90 + letters, minlength=len(words) * 90)
-    counts = counts.reshape(-1, 90).astype(np.float32)
+    exact = np.float32 if sizes.max() < EXACT else np.float64
+    counts = counts.reshape(-1, 90).astype(exact)
     norms = (counts * counts).sum(1)
     distance = norms[:, None] + norms[None, :] - 2 * (counts @ counts.T)
     near = (distance <= 2) & (group[:, None] == group[None, :])

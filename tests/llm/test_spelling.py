@@ -68,3 +68,17 @@ def test_words_of_odd_texts(spark):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     got = {r.word: r.n for r in spelling.count_words(docs).collect()}
     assert got == Counter({"straßen": 2, "ÉtÉabcd": 1, "bcdefgh": 1, "ijklmnop": 1, "x" * 100_000: 1, "Àbcdefg": 1, "àbcdefg": 1})
+
+
+def test_words_that_occur_once_are_left_out(spark):
+    texts = ["rareword twofold", "twofold often often", "Twofold " + "again " * 3 + "misspelt", "misspelt"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    got = {r.word: r.n for r in spelling.count_words(docs, rarest=spelling.RAREST).collect()}
+    assert got == {"twofold": 3, "misspelt": 2}
+
+
+def test_very_long_words(spark):
+    long = "ab" * 20_011 + "a" * 6_670
+    words = spark.createDataFrame([(long, 30), (long[:-1], 2), (long[:-1] + "c", 3)], "word string, n long")
+    got = {r.n: (r.n_near, r.form_n) for r in spelling.group_variants(words).collect()}
+    assert got == {30: (2, None), 2: (2, 30), 3: (2, 30)}
