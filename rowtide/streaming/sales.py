@@ -1,66 +1,50 @@
 """Order count and revenue per product, kept current while orders change.
 
-Each order's last known share is Spark state, partitioned by order and
-checkpointed with the stream. When a later change of the order arrives, its old
-share is taken back and the new one added; deleted orders are remembered, so
-that a late update does not bring them back. Every micro-batch writes the
-totals anew, one row per product, from those of the batch before it.
+Each order's last known share is kept in a replica table beside the totals,
+deleted orders included, so that a late update does not bring them back. A
+micro-batch takes back the shares that its orders had before it and adds those
+they have after it. It then writes the totals anew, one row per product, from
+those of the batch before it.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.session import remove_own
 from rowtide.streaming import sinks
 
 MONEY = "decimal(20,2)"
-SHARE = "seq long, live boolean, product_id int, amount string"
 TOTALS = f"server string, product_id int, orders long, priced long, revenue {MONEY}"
+ORDER = ["server", "id"]
 
 
-def moved_share(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The share that an order loses and the one it gets, if a change newer than the known one arrived."""
-    known = state.get if state.exists else None
-    last = known
-    for some in changes:
-        for row in some[["seq", "live", "product_id", "amount"]].itertuples(index=False, name=None):
-            if last is None or row[0] > last[0]:
-                last = row
-    if last is known:
-        return
-    last = (int(last[0]), bool(last[1]), *(None if pd.isna(v) else v for v in last[2:]))
-    last = (*last[:2], None if last[2] is None else int(last[2]), last[3])
-    state.update(last)
-    moved = [(key[0], share[2], share[3], sign) for share, sign in ((known, -1), (last, 1)) if share and share[1]]
-    if moved:
-        rows = pd.DataFrame(moved, columns=["server", "product_id", "amount", "sign"])
-        yield rows.astype({"product_id": "Int32", "amount": "object"})
-
-
-def share_moves(changes: DataFrame) -> DataFrame:
-    """``server, product_id, amount, sign``: shares added (1) and taken back (-1) by order changes.
-
-    Changes may come repeatedly and in any order; the one with the highest
-    ``seq`` decides. Amounts are rounded to 2 places.
+def order_shares(changes: DataFrame) -> DataFrame:
+    """Order changes with only ``product_id`` and ``amount``, rounded to 2 places, in their after image."""
+    amount = F.round("after.amount", 2).try_cast(MONEY)
+    return changes.select(*ORDER, "seq", "op", F.struct("after.product_id", amount.alias("amount")).alias("after"))
+
+
+def share_moves(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """``server, product_id, amount, sign``: shares added (1) and taken back (-1) by changed orders.
+
+    ``known`` has the changes of all orders so far; the one with the highest
+    ``seq`` decides.
     """
-    shares = changes.select(
-        "server", "id", "seq", (F.col("op") != "d").alias("live"), F.col("after.product_id").alias("product_id"),
-        F.round("after.amount", 2).try_cast(MONEY).cast("string").alias("amount"))
-    return shares.groupBy("server", "id").applyInPandasWithState(
-        moved_share, "server string, product_id int, amount string, sign int", SHARE, "append", GroupStateTimeout.NoTimeout)
+    same = [known[k].eqNullSafe(changed[k]) for k in ORDER]
+    before = sinks.merge_last(known.join(changed, same, "left_semi"), ORDER)
+    after = sinks.merge_last(before.unionByName(changed), ORDER)
+    moved = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    return moved.where("op != 'd'").select("server", "after.product_id", "after.amount", "sign")
 
 
 def add_moves(totals: DataFrame, moves: DataFrame) -> DataFrame:
     """Totals after ``moves``; products left without orders have no row."""
-    amount = F.col("amount").cast(MONEY)
+    amount = F.col("amount")
     added = moves.groupBy("server", "product_id").agg(
         F.sum("sign").alias("orders"), F.sum(F.when(amount.isNotNull(), F.col("sign"))).alias("priced"),
         F.sum(F.when(F.col("sign") > 0, amount).otherwise(-amount)).cast(MONEY).alias("revenue"))
@@ -80,16 +64,21 @@ def keep_totals(changes: DataFrame, path: str, checkpoint: str, available_now: b
     wrote them.
     """
     spark = changes.sparkSession
+    orders = os.path.join(path, "orders")
+    merge = sinks.replica_merger(spark, orders, ORDER)
     written: list[str] = []
 
-    def write(moves: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(path, f"{sinks.BATCH}={batch_id}")
-        add_moves(read_totals(spark, path, below=batch_id), moves).write.mode("overwrite").parquet(folder)
+        changed = merge(batch, batch_id)
+        known = sinks.replica_rows(spark, orders, ORDER, below=batch_id, last=batch_id - 1)
+        totals = add_moves(read_totals(spark, path, below=batch_id), share_moves(known, changed))
+        totals.write.mode("overwrite").parquet(folder)
         written.append(folder)
         if len(written) > 3:  # readers may still be at the totals before
             remove_own(spark, written.pop(0))
 
-    writer = share_moves(changes).writeStream.outputMode("append").foreachBatch(write)
+    writer = order_shares(changes).writeStream.outputMode("append").foreachBatch(write)
     if name:
         writer = writer.queryName(name)
     return sinks.start(writer, checkpoint, available_now)

@@ -45,3 +45,18 @@ def test_totals_follow_changes_deletes_and_replays(spark, tmp_path):
     newest = sinks.newest_batch(spark, out)
     before = {tuple(r) for r in sales.read_totals(spark, out, below=newest).collect()}
     assert before and newest >= 5
+
+
+def test_a_batch_costs_no_call_per_order(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    orders = [(None if i % 50 == 0 else "a", None if i % 75 == 0 else i, 1, "c", (i % 3, 0.5)) for i in range(300)]
+    spark.createDataFrame(orders, SHAPE).write.parquet(source)
+    later = [(server, i, 2, "u", (7, 1.0)) for server, i, *_ in orders if server is None or i is None]
+    for more in ([], later):
+        if more:
+            spark.createDataFrame(more, SHAPE).write.mode("append").parquet(source)
+        query = sales.keep_totals(spark.readStream.schema(SHAPE).parquet(source), out, str(tmp_path / "checkpoint"))
+        sinks.drain(query)
+        assert all(not p["stateOperators"] for p in query.recentProgress)  # shares lie in tables, merged by Spark
+    got = {(r.server, r.product_id): (r.orders, r.revenue) for r in sales.read_totals(spark, out).collect()}
+    assert got == totals(orders + later)
