@@ -46,11 +46,14 @@ def approx_changed_keys_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct changes and approximate distinct changed rows per topic and day.
 
     The row estimate is a HyperLogLog++ sketch with 2% relative standard
-    deviation (under 5% error at 95% confidence), merged across tasks.
+    deviation (under 5% error at 95% confidence), merged across tasks. Repeated
+    deliveries are put together first, so that there is one sketch per topic
+    and day in each task, not one per change.
     """
     dated = all_changes(spark, folder).withColumn("day", utc_day_of_ms(F.col("ts_ms")))
-    return dated.groupBy("topic", "day").agg(
-        F.count_distinct("id", "seq").alias("changes"),
+    once = dated.select("topic", "day", "id", "seq").distinct()
+    return once.groupBy("topic", "day").agg(
+        F.count_if(F.col("id").isNotNull() & F.col("seq").isNotNull()).alias("changes"),
         F.approx_count_distinct("id", rsd=0.02).alias("approx_keys"))
 
 

@@ -43,6 +43,13 @@ def test_changed_keys_estimate_within_five_percent(spark, data_root):
         assert abs(r["approx_keys"] - keys) <= 0.05 * keys
 
 
+def test_changed_keys_are_sketched_per_day_only(spark, data_root):
+    df = deliveries.approx_changed_keys_daily(spark, os.path.join(data_root, "sf0.001"))
+    steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    sketched = [s for s in steps if "approx_count_distinct" in s and "keys=[" in s]
+    assert sketched and not any("seq#" in s.split("keys=[")[1].split("]")[0] for s in sketched)
+
+
 def test_tombstone_checks_match_brute_force(spark, data_root):
     from rowtide.functions import serde
     from rowtide.plans.inputs import records, registry
