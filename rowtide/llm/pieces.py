@@ -26,11 +26,11 @@ SPACES = re.compile(f"{SPACE}+")
 #: A mark after a letter or digit, which no piece joins.
 MARK = re.compile(r"(?<=[A-Za-z0-9])([.,;:!?()'\"\n-])")
 #: Words that a worker remembers in each of two generations, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 50_000, 32
 #: Tested pairs of pieces that a worker remembers.
-PAIRS = 4_000_000
+PAIRS = 250_000
 #: Ids in one batch of results.
-BATCH_IDS = 4_000_000
+BATCH_IDS = 1_000_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given
@@ -56,6 +57,16 @@ def test_table_of_odd_texts(spark, model, library):
     assert [r.text for r in pieces.decode(lists, model).orderBy("doc_id").collect()] == [None, ""]
 
 
+def test_remembered_words_take_little_memory():
+    known = pieces.Known(lambda word: [1] * 4)
+    tracemalloc.start()
+    for i in range(300_000):
+        known[f"word{i}"]
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 30 << 20
+
+
 def test_other_models_are_refused(tmp_path):
     from sentencepiece import sentencepiece_model_pb2 as messages
     unigram = messages.ModelProto()
