@@ -77,3 +77,17 @@ def test_every_word_has_its_own_count_and_classes_grow(spark, fitted):
     once, twice = got[0][2], got[-1][2]
     assert [g[:2] for g in got] == [(-1, 1), (-1, 1), (-1, 2), (0, 0), (5, 1)]
     assert twice - once == pytest.approx(np.log(2), abs=1e-3)
+
+
+def test_only_words_that_are_not_common_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON", 40)
+    text = " ".join(f"word{i} " * (60 - i) for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, "word50 word50"), (3, "word1 word59 unseen")], "doc_id long, text string")
+    vocabulary = lm_scoring.count_words(docs)
+    network = lm_scoring.Network(len(vocabulary.sizes))
+    rare = {r.doc_id: set(r.s.rare) for r in docs.select("doc_id", lm_scoring.judged(F.col("text"), vocabulary, network).alias("s")).collect()}
+    assert rare[2] == {"word50"} and rare[3] == {"word59", "unseen"} and len(rare[1]) == 20
+    few = {r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(docs, vocabulary, network).collect()}
+    monkeypatch.setattr(lm_scoring, "COMMON", 1000)
+    all_common = lm_scoring.count_words(docs)
+    assert few == pytest.approx({r.doc_id: r.log_likelihood for r in lm_scoring.score_documents(docs, all_common, network).collect()})
