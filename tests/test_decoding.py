@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from rowtide.functions import avro, serde
@@ -71,6 +72,33 @@ def test_decode_by_id_reads_old_versions_into_the_newest_shape(spark):
     assert dead[("s1.db.t", 4)] == ("bad_magic", bytes(rows[5][3][:10]).hex())
 
 
+def test_messages_of_a_schema_are_decoded_together(monkeypatch):
+    def change(i, name):
+        row = {"id": i, "name": name}
+        return {"before": row if i % 3 == 0 else None, "after": row if i % 5 else None, "op": "u", "seq": i * 2**33 - 70, "ts_ms": -i}
+
+    values = [(sid, change(i, "Zoë ✓" * (i % 40))) for i in range(300) for sid in (11, 12)]
+    for sid, value in values:
+        for image in ("before", "after"):
+            if value[image] and sid == 12:
+                value[image] = value[image] | {"email": None if value["seq"] % 4 else "z@example.test"}
+    texts = {11: V1, 12: V2}
+    bodies = [bytes(_frame(sid, texts[sid], value)[5:]) for sid, value in values]
+    # Made-up broken messages: cut off, one byte too many, text that is not UTF-8, and no payload at all.
+    broken = [bodies[9][:-1], bodies[9] + b"\x00", bodies[9].replace("✓".encode(), b"\xff\xff\xff"), b"", None]
+    one_by_one = []
+    decode_datum = avro.decode_datum
+    monkeypatch.setattr(avro, "decode_datum", lambda reader, data: one_by_one.append(data) or decode_datum(reader, data))
+    decode = serde.decoder(texts, serde.reader_type_of(V2)).func
+    got = decode(pa.array([sid for sid, _ in values] + [values[9][0]] * 5), pa.array(bodies + broken, pa.binary())).to_pylist()
+    emails = {"email": None}
+    for (_, value), row in zip(values, got, strict=False):
+        images = {k: value[k] and emails | value[k] for k in ("before", "after")}
+        assert row == {"value": value | images, "error": None}
+    assert [r and r["error"] for r in got[-5:]] == ["corrupt_payload"] * 4 + [None]
+    assert one_by_one == broken[:4]
+
+
 def test_dead_letter_split_accounts_for_every_row(spark, data_root, tmp_path):
     import os
 
